@@ -74,7 +74,7 @@ def _solve_dense(pdf: pd.DataFrame, absorbing: Sequence) -> pd.DataFrame:
 def expected_steps_to_absorption(shares: DataFrame, terminals: Sequence[str], src: str = "src",
                                  dst: str = "dst", share: str = "share",
                                  dense_limit: int = DENSE_STATE_LIMIT,
-                                 tolerance: float = 1e-10, max_rounds: int = 100000) -> DataFrame:
+                                 tolerance: float = 1e-13, max_rounds: int = 1000000) -> DataFrame:
     """Expected steps from each transient state until absorption.
 
     Absorbing states are ``terminals`` and every state with no outgoing
@@ -104,40 +104,50 @@ def _dense_plan(edges: DataFrame, terminals: Sequence[str]) -> DataFrame:
         lambda pdf: solve(pdf.drop(columns=["_chain"])), "state string, expected_steps double")
 
 
-def _iterative_plan(edges: DataFrame, terminals: Sequence[str], tolerance: float, max_rounds: int) -> DataFrame:
-    """Fixed-point iteration ``t <- 1 + Q t`` as joins, checkpointed each round."""
-    sources = edges.select("src").distinct()
-    transient = sources.where(~F.col("src").isin(list(terminals)) | F.col("src").isNull())
-    q = edges.join(transient.withColumnRenamed("src", "dst"), edges["dst"].eqNullSafe(F.col("dst")), "left_semi")
-    # Trapped states: cannot reach absorption.  Backward reachability from exits.
-    exits = edges.join(transient.withColumnRenamed("src", "dst"), "dst", "left_anti").select("src").distinct()
-    reach = exits.checkpoint()
+def _grow(seed: DataFrame, edges_sd: DataFrame) -> DataFrame:
+    """All states that can step into ``seed`` (backward closure), checkpointed each round."""
+    current = seed.checkpoint()
+    size = current.count()
     while True:
-        step = q.join(reach.withColumnRenamed("src", "dst"), "dst", "left_semi").select("src")
-        new = reach.union(step).distinct().checkpoint()
-        if new.count() == reach.count():
-            break
-        reach = new
-    trapped = transient.join(reach, "src", "left_anti")
-    doomed = trapped.checkpoint()
-    while True:
-        step = q.join(doomed.withColumnRenamed("src", "dst"), "dst", "left_semi").select("src")
-        new = doomed.union(step).distinct().checkpoint()
-        if new.count() == doomed.count():
-            break
-        doomed = new
-    good = transient.join(doomed, "src", "left_anti")
-    q_good = q.join(good, "src", "left_semi")
-    t = good.withColumn("t", F.lit(0.0)).checkpoint()
-    for _ in range(max_rounds):
-        contrib = q_good.join(t.withColumnRenamed("src", "dst"), "dst", "inner").groupBy("src").agg(
+        preds = edges_sd.join(current.withColumnRenamed("s", "d"), "d", "left_semi").select("s")
+        grown = current.union(preds).distinct().checkpoint()
+        new_size = grown.count()
+        if new_size == size:
+            return grown
+        current, size = grown, new_size
+
+
+def _iterative_plan(edges: DataFrame, terminals: Sequence[str], tolerance: float, max_rounds: int,
+                    check_every: int = 10) -> DataFrame:
+    """Fixed-point iteration ``t <- 1 + Q t`` as joins, for chains too large for one task.
+
+    Trapped states (no path to absorption) and states that can fall into them
+    are found first by backward closure and get NULL; the iteration runs on
+    the rest, where it converges.  Lineage is cut with checkpoints.
+    """
+    terminals = list(terminals)
+    sd = edges.select(F.col("src").alias("s"), F.col("dst").alias("d"), "share")
+    transient = sd.where(~F.col("s").isin(terminals)).select("s").distinct().checkpoint()
+    inner = sd.join(transient, "s", "left_semi").join(transient.withColumnRenamed("s", "d"), "d", "left_semi")
+    exits = (sd.join(transient, "s", "left_semi")
+             .join(transient.withColumnRenamed("s", "d"), "d", "left_anti").select("s").distinct())
+    reach = _grow(exits, inner)
+    trapped = transient.join(reach, "s", "left_anti")
+    doomed = _grow(trapped, inner)
+    good = transient.join(doomed, "s", "left_anti").checkpoint()
+    q_good = inner.join(good, "s", "left_semi").checkpoint()
+    t = good.withColumn("t", F.lit(0.0))
+    for round_no in range(1, max_rounds + 1):
+        contrib = q_good.join(t.withColumnRenamed("s", "d"), "d", "inner").groupBy("s").agg(
             F.sum(F.col("share") * F.col("t")).alias("_qt"))
-        nxt = good.join(contrib, "src", "left").select("src", (F.lit(1.0) + F.coalesce("_qt", F.lit(0.0))).alias("t"))
-        nxt = nxt.checkpoint()
-        delta = nxt.join(t.withColumnRenamed("t", "_old"), "src").agg(
-            F.max(F.abs(F.col("t") - F.col("_old")) / F.greatest(F.col("t"), F.lit(1.0)))).first()[0]
-        t = nxt
-        if delta is not None and delta < tolerance:
-            break
-    result = transient.join(t, "src", "left").select(F.col("src").alias("state"), F.col("t").alias("expected_steps"))
-    return result
+        nxt = good.join(contrib, "s", "left").select("s", (F.lit(1.0) + F.coalesce("_qt", F.lit(0.0))).alias("t"))
+        if round_no % check_every == 0:
+            nxt = nxt.checkpoint()
+            delta = nxt.join(t.withColumnRenamed("t", "_old"), "s").agg(
+                F.max(F.abs(F.col("t") - F.col("_old")) / F.greatest(F.col("t"), F.lit(1.0)))).first()[0]
+            t = nxt
+            if delta is None or delta < tolerance:
+                break
+        else:
+            t = nxt
+    return transient.join(t, "s", "left").select(F.col("s").alias("state"), F.col("t").alias("expected_steps"))

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sheetwise.operators.joins import join_on_groups
+
 
 @dataclass(frozen=True)
 class Edge:
@@ -88,13 +90,7 @@ def related_aggregate(rel: Relationships, dims_table: str, dims: Sequence[str],
 
     combined = results[0]
     for part in results[1:]:
-        cond = [combined[d].eqNullSafe(part[d]) for d in dims]
-        merged = combined.join(part, cond, "full_outer")
-        combined = merged.select(
-            *[F.coalesce(combined[d], part[d]).alias(d) for d in dims],
-            *[c for c in combined.columns if c not in dims],
-            *[c for c in part.columns if c not in dims],
-        )
+        combined = join_on_groups(combined, part, dims, "full_outer")
     if fill is not None:
         combined = combined.fillna({n: fill for n in measures})
     return combined

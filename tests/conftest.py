@@ -16,7 +16,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="sheetwise-tests-")
     session = build_session(
         master="local[4]", app_name="sheetwise-tests", shuffle_partitions=8,
-        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"), "spark.driver.memory": "6g"})
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")

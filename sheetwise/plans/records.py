@@ -63,3 +63,6 @@ KV_JSON_SQL = (
     "min(seq) AS first_seq FROM pairs GROUP BY 1, 2) "
     "SELECT session_id, '{' || string_agg(to_json(key) || ':' || to_json(value), ',' ORDER BY first_seq) || '}' AS json, "
     "CAST(count(*) AS BIGINT) AS pairs FROM latest GROUP BY session_id")
+KV_LATEST_SQL = (
+    f"WITH pairs AS ({KV_PAIRS_SQL}) SELECT session_id, key, arg_max(value, seq) AS value, max(seq) AS seq "
+    "FROM pairs GROUP BY 1, 2")

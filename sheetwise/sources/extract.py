@@ -77,19 +77,32 @@ def write_relationships(spark: SparkSession, base: str, name: str, edges: Sequen
     return write_snapshot(spark.createDataFrame(rows, schema), base, name, version)
 
 
-def column_profile(df: DataFrame, table_name: str, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+
+
+def _sketch_input(col: Column, data_type: T.DataType) -> Column:
+    """HLL sketches take integers, text or bytes; other values enter by their text form."""
+    return col if isinstance(data_type, SKETCH_TYPES) else col.cast("string")
+
+
+def column_profile(df: DataFrame, table_name: str, exact: bool = True, lg_config_k: int = 14) -> DataFrame:
     """One row per column: type, rows, NULLs and distinct non-NULL values.
 
     All counts come from a single aggregate over the table.  ``exact=False``
-    estimates distinct values with HyperLogLog++ (``approx_count_distinct``,
-    relative standard deviation ``rsd``), whose state is a small fixed-size
-    sketch per column, merged across tasks.  NaN is not NULL.
+    estimates distinct values with a DataSketches HLL sketch per column
+    (``hll_sketch_agg`` with ``2**lg_config_k`` slots, about 0.8% relative
+    error at the default, exact for small counts).  Each sketch is one object
+    of at most a few kilobytes, merged across tasks, so the estimate costs the
+    same memory whatever the table's size.  NaN is not NULL.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, field in enumerate(df.schema.fields):
         c = F.col(f"`{field.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        distinct = F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
+        if exact:
+            distinct = F.count_distinct(c)
+        else:
+            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, field.dataType), lg_config_k))
         aggs.append(distinct.alias(f"_d{i}"))
     one_row = df.agg(*aggs)
     entries = [

@@ -494,3 +494,110 @@ FROM a GROUP BY player_id
 """
 
 
+
+
+# A venue suffix in parentheses, such as "(temporary)", does not make a different venue.
+VENUE_SUFFIX = r"\s*\([^)]*\)\s*$"
+
+
+def venue_key(venue):
+    """Canonical comparison key of a venue spelling: no suffix, single blanks, trimmed, lower case."""
+    no_suffix = F.regexp_replace(venue, VENUE_SUFFIX, "")
+    single = F.regexp_replace(no_suffix, r"\s+", " ")
+    return F.lower(F.trim(single))
+
+
+def venue_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Venue spellings that differ only in case, blanks or a suffix, grouped under one key.
+
+    One row per (venue_key, spelling) with the games played under that
+    spelling, the number of spellings of the key, and the canonical spelling:
+    the one used by most games, ties to the smallest text.
+    """
+    games = read_once(spark, root, "hockey_games", ["venue"]).where(F.col("venue").isNotNull())
+    per_spelling = games.groupBy(venue_key(F.col("venue")).alias("venue_key"), F.col("venue").alias("spelling")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("games"))
+    per_key = per_spelling.groupBy("venue_key").agg(
+        F.min(F.struct((-F.col("games")).alias("g"), F.col("spelling").alias("s"))).alias("_best"),
+        F.count(F.lit(1)).cast("bigint").alias("spellings"))
+    per_key = per_key.select("venue_key", F.col("_best.s").alias("canonical"), "spellings")
+    return per_spelling.join(per_key, "venue_key", "inner").select(
+        "venue_key", "spelling", "games", "canonical", "spellings")
+
+
+VENUE_SPELLINGS_SQL = r"""
+WITH g AS (SELECT DISTINCT game_id, venue FROM hockey_games WHERE venue IS NOT NULL),
+s AS (SELECT lower(trim(regexp_replace(regexp_replace(venue, '\s*\([^)]*\)\s*$', ''), '\s+', ' ', 'g'))) AS venue_key,
+             venue AS spelling, CAST(count(*) AS BIGINT) AS games FROM g GROUP BY 1, 2),
+k AS (SELECT venue_key, arg_min(spelling, (-games, spelling)) AS canonical, CAST(count(*) AS BIGINT) AS spellings
+      FROM s GROUP BY 1)
+SELECT s.venue_key, s.spelling, s.games, k.canonical, k.spellings FROM s JOIN k USING (venue_key)
+"""
+
+# Outcomes decided by a shootout add one goal for the winner that no play records.
+SHOOTOUT_SUFFIX = "SO"
+# A game's total goals is unusual when it lies this many standard deviations from its season's mean.
+UNUSUAL_TOTAL_Z = 3.0
+
+
+def score_anomaly_queue(spark: SparkSession, root: str, z_limit: float = UNUSUAL_TOTAL_Z) -> DataFrame:
+    """Games and plays whose scoring veers from the usual pattern, queued for follow-up.
+
+    Reasons, one row each (``play_id`` and ``step`` NULL for game-level rows):
+
+    * ``score_without_goal``: the score after a play differs from the score
+      after the previous play, but the play is not a goal;
+    * ``goal_without_score``: a goal play after which the total score did not
+      rise by exactly one;
+    * ``score_decrease``: either side's score fell from one play to the next;
+    * ``final_mismatch``: the booked final total differs from the score after
+      the game's last play (a shootout's extra goal allowed for);
+    * ``unusual_total``: the booked total lies at least ``z_limit`` standard
+      deviations from the mean total of the season's games.
+
+    Consecutive plays are paired with the chunked ordered scan, so a game
+    with a huge play log is still spread over many tasks.
+    """
+    plays = read_once(spark, root, "hockey_plays", ["game_id", "event", "goals_home", "goals_away"])
+    games = read_once(spark, root, "hockey_games", ["season", "home_goals", "away_goals", "outcome"])
+    return scoring_anomalies(plays, games, z_limit)
+
+
+def scoring_anomalies(plays: DataFrame, games: DataFrame, z_limit: float = UNUSUAL_TOTAL_Z) -> DataFrame:
+    """The rules of :func:`score_anomaly_queue` over plays and games already collapsed to one row per key."""
+    plays = plays.withColumn("n", play_index())
+    carry = ["play_id", "event", "goals_home", "goals_away"]
+    stepped = ordered_steps(plays, "game_id", "n", carry)
+    pairs = stepped.where(~F.col("is_last"))
+    before = F.col("goals_home") + F.col("goals_away")
+    after = F.col("next_goals_home") + F.col("next_goals_away")
+    is_goal = F.col("next_event") == GOAL_EVENT
+    moved = (F.col("next_goals_home") != F.col("goals_home")) | (F.col("next_goals_away") != F.col("goals_away"))
+    play_checks = F.array(
+        F.when(moved & ~is_goal, F.struct(F.lit("score_without_goal").alias("reason"),
+                                          F.format_string("%d-%d to %d-%d", "goals_home", "goals_away",
+                                                          "next_goals_home", "next_goals_away").alias("detail"))),
+        F.when(is_goal & (after != before + 1), F.struct(F.lit("goal_without_score").alias("reason"),
+                                                         F.format_string("total %d to %d", before, after).alias("detail"))),
+        F.when((F.col("next_goals_home") < F.col("goals_home")) | (F.col("next_goals_away") < F.col("goals_away")),
+               F.struct(F.lit("score_decrease").alias("reason"),
+                        F.format_string("%d-%d to %d-%d", "goals_home", "goals_away",
+                                        "next_goals_home", "next_goals_away").alias("detail"))),
+    )
+    play_rows = pairs.select("game_id", F.col("next_play_id").alias("play_id"), (F.col("step") + 1).alias("step"),
+                             F.explode(F.filter(play_checks, lambda c: c.isNotNull())).alias("c"))
+    play_rows = play_rows.select("game_id", "play_id", "step", "c.reason", "c.detail")
+
+    last = stepped.where(F.col("is_last")).select("game_id", (F.col("goals_home") + F.col("goals_away")).alias("_last"))
+    shootout = F.coalesce(F.col("outcome").endswith(SHOOTOUT_SUFFIX), F.lit(False)).cast("int")
+    booked = F.col("home_goals") + F.col("away_goals")
+    final = games.join(last, "game_id", "inner").where(booked - shootout != F.col("_last")).select(
+        "game_id", F.lit(None).cast("string").alias("play_id"), F.lit(None).cast("bigint").alias("step"),
+        F.lit("final_mismatch").alias("reason"),
+        F.format_string("booked %d, plays %d", booked, F.col("_last")).alias("detail"))
+    season_stats = games.groupBy("season").agg(F.avg(booked).alias("_mean"), F.stddev_pop(booked).alias("_sd"))
+    z = F.try_divide(booked - F.col("_mean"), F.col("_sd"))
+    unusual = games.join(season_stats, "season", "inner").where(F.abs(z) >= z_limit).select(
+        "game_id", F.lit(None).cast("string").alias("play_id"), F.lit(None).cast("bigint").alias("step"),
+        F.lit("unusual_total").alias("reason"), F.format_string("total %d, z %.2f", booked, z).alias("detail"))
+    return play_rows.unionByName(final).unionByName(unusual)

@@ -122,3 +122,69 @@ def test_season_totals_do_not_fan_out(spark):
     skaters = spark.read.parquet(f"{root}/skater_game_stats.parquet").dropDuplicates(["game_id", "player_id"])
     assert got.saves == goalies.agg(F.sum("saves")).first()[0]
     assert got.skater_goals == skaters.agg(F.sum("goals")).first()[0]
+
+
+def test_venue_spellings_match_sql(spark):
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_root()}/{folder}"
+        assert_same(hockey.venue_spellings(spark, root), duckdb_frame(root, hockey.VENUE_SPELLINGS_SQL),
+                    ["venue_key", "spelling"])
+
+
+def _brute_force_anomalies(plays, games, z_limit):
+    """Plain-Python version of the anomaly rules over collected rows."""
+    by_game = {}
+    for pid, gid, event, h, a in plays:
+        by_game.setdefault(gid, []).append((int(pid.rsplit("_", 1)[1]), pid, event, h, a))
+    out = set()
+    last_total = {}
+    for gid, rows in by_game.items():
+        rows.sort()
+        for step, (prev, cur) in enumerate(zip(rows, rows[1:]), start=2):
+            _, _, _, ph, pa = prev
+            _, pid, event, h, a = cur
+            if (h, a) != (ph, pa) and event != "Goal":
+                out.add((gid, pid, step, "score_without_goal"))
+            if event == "Goal" and h + a != ph + pa + 1:
+                out.add((gid, pid, step, "goal_without_score"))
+            if h < ph or a < pa:
+                out.add((gid, pid, step, "score_decrease"))
+        last_total[gid] = rows[-1][3] + rows[-1][4]
+    seasons = {}
+    for gid, season, hg, ag, outcome in games:
+        seasons.setdefault(season, []).append(hg + ag)
+    for gid, season, hg, ag, outcome in games:
+        so = 1 if outcome and outcome.endswith("SO") else 0
+        if gid in last_total and hg + ag - so != last_total[gid]:
+            out.add((gid, None, None, "final_mismatch"))
+        vals = seasons[season]
+        mean = sum(vals) / len(vals)
+        sd = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
+        if sd > 0 and abs((hg + ag - mean) / sd) >= z_limit:
+            out.add((gid, None, None, "unusual_total"))
+    return out
+
+
+def test_anomaly_queue_matches_brute_force(spark):
+    root = f"{data_root()}/odd"
+    plays = {r[0]: tuple(r) for r in spark.read.parquet(f"{root}/hockey_plays.parquet")
+             .select("play_id", "game_id", "event", "goals_home", "goals_away").collect()}
+    games = {r[0]: tuple(r) for r in spark.read.parquet(f"{root}/hockey_games.parquet")
+             .select("game_id", "season", "home_goals", "away_goals", "outcome").collect()}
+    expected = _brute_force_anomalies(list(plays.values()), list(games.values()), 2.0)
+    got = {(r.game_id, r.play_id, r.step, r.reason) for r in hockey.score_anomaly_queue(spark, root, 2.0).collect()}
+    assert got == expected
+
+
+def test_anomaly_reasons_on_built_rows(spark):
+    # Game 1: a score change on a shot, goals that do not move the total, a falling score.
+    # Game 2: booked 3-0 after a shootout, but the plays end 1-0.
+    plays = [("1_1", 1, "Faceoff", 0, 0), ("1_2", 1, "Shot", 1, 0), ("1_3", 1, "Goal", 1, 0),
+             ("1_4", 1, "Goal", 0, 1), ("2_1", 2, "Faceoff", 0, 0), ("2_2", 2, "Goal", 1, 0)]
+    games = [(1, 2000, 0, 1, "away win REG"), (2, 2000, 3, 0, "home win SO"), (3, 2000, 1, 1, None)]
+    p = spark.createDataFrame(plays, "play_id string, game_id bigint, event string, goals_home bigint, goals_away bigint")
+    g = spark.createDataFrame(games, "game_id bigint, season bigint, home_goals bigint, away_goals bigint, outcome string")
+    got = {(r.game_id, r.play_id, r.step, r.reason) for r in hockey.scoring_anomalies(p, g, 10.0).collect()}
+    assert got == {(1, "1_2", 2, "score_without_goal"), (1, "1_3", 3, "goal_without_score"),
+                   (1, "1_4", 4, "goal_without_score"), (1, "1_4", 4, "score_decrease"),
+                   (2, None, None, "final_mismatch")}

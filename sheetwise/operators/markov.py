@@ -6,9 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
-
-from sheetwise.operators.joins import join_on_groups
+from pyspark.sql import DataFrame, Window, functions as F
 
 # Above this many transient states the chain is solved by distributed
 # iteration instead of one dense solve; below it the matrix is at most
@@ -21,14 +19,14 @@ def transition_shares(transitions: DataFrame, src: str = "src", dst: str = "dst"
     """Scale each source state's outgoing weights (or counts) to sum to 1.
 
     Output ``(src, dst, transitions, share)``; NULL is a state of its own.
-    Counting is a partial aggregate; the per-source totals join back on the
-    already tiny (src, dst) table.
+    Counting is a partial aggregate, so the log is reduced map-side.
     """
     w = F.lit(1) if weight is None else F.col(weight)
     counts = transitions.groupBy(src, dst).agg(F.sum(w).cast("bigint").alias("transitions"))
-    totals = counts.groupBy(src).agg(F.sum("transitions").alias("_total"))
-    joined = join_on_groups(counts, totals, [src], "inner")
-    return joined.withColumn("share", F.col("transitions") / F.col("_total")).drop("_total")
+    # The counted table has one row per state pair, so a window per source
+    # state is bounded by the number of states, whatever the log's size.
+    total = F.sum("transitions").over(Window.partitionBy(src))
+    return counts.withColumn("share", F.col("transitions") / total)
 
 
 def _solve_dense(pdf: pd.DataFrame, absorbing: Sequence) -> pd.DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from sheetwise.operators.joins import join_on_groups
+
 DEFAULT_CHUNK = 4096
 
 
@@ -53,7 +55,9 @@ def ordered_steps(df: DataFrame, group: str | Sequence[str], index: str,
         summaries = summaries.withColumn(f"_next_first_{col}", F.lead(f"_first_{col}").over(across))
     summaries = summaries.drop(*[f"_first_{c}" for c in carry])
 
-    joined = local.join(summaries, [*keys, "_chunk"], "inner")
+    # Null-safe equality adds no inferred filters to the row side, so both uses
+    # of ``local`` plan identically and the shuffle below its window is reused.
+    joined = join_on_groups(local, summaries, [*keys, "_chunk"], "inner")
     out = joined.withColumn("step", (F.col("_offset") + F.col("_pos")).cast("bigint"))
     out = out.withColumn("is_first", F.col("step") == 1)
     out = out.withColumn("is_last", ~F.col("_has_next_local") & ~F.col("_has_next_chunk"))
@@ -80,7 +84,7 @@ def steps_to_next(df: DataFrame, group: str | Sequence[str], index: str, is_targ
     summaries = local.groupBy(*keys, "_chunk").agg(F.min(F.when(F.col("_target"), F.col("step"))).alias("_first_t"))
     later = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
     summaries = summaries.withColumn("_next_chunk_t", F.min("_first_t").over(later)).drop("_first_t")
-    joined = local.join(summaries, [*keys, "_chunk"], "inner")
+    joined = join_on_groups(local, summaries, [*keys, "_chunk"], "inner")
     nxt = F.coalesce(F.col("_next_local"), F.col("_next_chunk_t"))
     return joined.withColumn("steps_to_target", (nxt - F.col("step")).cast("bigint")).drop(
         "_chunk", "_next_local", "_next_chunk_t", "_target")
@@ -95,35 +99,51 @@ def leader_changes(df: DataFrame, group: str | Sequence[str], index: str, margin
     margin means ``a``, a negative one ``b`` and a tie keeps the leader.  Every
     change counts.  Output columns: group keys, ``steps``, ``first_leader_a``
     (boolean), ``lead_changes``, ``first_change_step``.
+
+    One window pass per (group, chunk) finds the changes inside each chunk;
+    the per-chunk summary is an aggregate on the same partitioning (no extra
+    shuffle of rows), and only the small summaries move to be combined per
+    group: offsets turn chunk positions into steps, and a change across a
+    chunk border is the last stated sign of the previous chunks against the
+    chunk's first.
     """
     keys = _keys(group)
-    stepped = ordered_steps(df.withColumn("_m", margin), keys, index, (), chunk_size)
-    sign = (F.when(F.col("step") == 1, F.when(F.col("_m") > 0, 1).otherwise(-1))
-            .when(F.col("_m") > 0, 1).when(F.col("_m") < 0, -1))
-    signed = stepped.withColumn("_s", sign)
-    # Only rows that state a leader matter: the leader changes exactly where a
-    # stated sign differs from the previous stated sign.
-    stated = chunk_rows(signed.where(F.col("_s").isNotNull()), keys, index, chunk_size)
+    rows = chunk_rows(df.withColumn("_m", margin), keys, index, chunk_size)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(index)
-    stated = stated.withColumn("_prev", F.lag("_s").over(in_chunk))
-    stated = stated.withColumn("_change", F.col("_prev").isNotNull() & (F.col("_prev") != F.col("_s")))
-    summaries = stated.groupBy(*keys, "_chunk").agg(
-        F.min_by("_s", index).alias("_first_s"),
-        F.max_by("_s", index).alias("_last_s"),
-        F.min(index).alias("_first_idx"),
-        F.min_by("step", index).alias("_first_step"),
-        F.sum(F.col("_change").cast("bigint")).alias("_inner"),
-        F.min(F.when(F.col("_change"), F.col("step"))).alias("_inner_first"),
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    sign = F.when(F.col("_m") > 0, 1).when(F.col("_m") < 0, -1)
+    rows = rows.withColumn("_s", sign).withColumn("_pos", F.row_number().over(in_chunk))
+    rows = rows.withColumn("_prev", F.last("_s", ignorenulls=True).over(before))
+    change = F.col("_s").isNotNull() & F.col("_prev").isNotNull() & (F.col("_s") != F.col("_prev"))
+    chunks = rows.groupBy(*keys, "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("_m", index).alias("_m0"),
+        F.min_by("_s", F.when(F.col("_s").isNotNull(), F.col(index))).alias("_first_s"),
+        F.min(F.when(F.col("_s").isNotNull(), F.col("_pos"))).alias("_first_pos"),
+        F.max_by("_s", F.when(F.col("_s").isNotNull(), F.col(index))).alias("_last_s"),
+        F.count_if(change).alias("_inner"),
+        F.min(F.when(change, F.col("_pos"))).alias("_inner_pos"),
     )
     across = Window.partitionBy(*keys).orderBy("_chunk")
-    summaries = summaries.withColumn("_prev_last", F.lag("_last_s").over(across))
-    border = F.col("_prev_last").isNotNull() & (F.col("_prev_last") != F.col("_first_s"))
-    summaries = summaries.withColumn("_border", border)
-    per_group = summaries.groupBy(*keys).agg(
-        (F.sum("_inner") + F.sum(F.col("_border").cast("bigint"))).cast("bigint").alias("lead_changes"),
-        F.least(F.min("_inner_first"), F.min(F.when(F.col("_border"), F.col("_first_step")))).cast("bigint")
-        .alias("first_change_step"),
-        (F.min_by("_first_s", "_chunk") > 0).alias("first_leader_a"),
+    chunks = chunks.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    first_chunk = F.col("_offset") == 0
+    # The opening tie: on the group's first row a zero margin states b (-1).
+    opening_tie = first_chunk & (F.col("_m0") == 0)
+    chunks = chunks.withColumn("_eff_first", F.when(opening_tie, F.lit(-1)).otherwise(F.col("_first_s")))
+    chunks = chunks.withColumn("_eff_last", F.coalesce(F.col("_last_s"), F.when(opening_tie, F.lit(-1))))
+    opening_change = opening_tie & (F.col("_first_s") == 1)
+    chunks = chunks.withColumn("_carried", F.last("_eff_last", ignorenulls=True).over(
+        across.rowsBetween(Window.unboundedPreceding, -1)))
+    border = (~first_chunk & F.col("_carried").isNotNull() & F.col("_eff_first").isNotNull()
+              & (F.col("_carried") != F.col("_eff_first")))
+    first_here = F.least(
+        F.when(opening_change | border, F.col("_first_pos")),
+        F.col("_inner_pos"))
+    per_group = chunks.groupBy(*keys).agg(
+        F.sum("_n").cast("bigint").alias("steps"),
+        (F.min_by("_eff_first", "_chunk") > 0).alias("first_leader_a"),
+        (F.sum("_inner") + F.count_if(opening_change) + F.count_if(border)).cast("bigint").alias("lead_changes"),
+        F.min(F.col("_offset") + first_here).cast("bigint").alias("first_change_step"),
     )
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("steps"))
-    return counts.join(per_group, keys, "inner")
+    return per_group

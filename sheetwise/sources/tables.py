@@ -47,14 +47,17 @@ def once_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def read_once(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a raw table with copies collapsed to one row per copy key.
 
-    ``columns`` prunes the scan; copy keys are always kept.
+    ``columns`` prunes the scan; copy keys are always kept.  Rows that share a
+    copy key are exact copies, so grouping on all selected columns yields one
+    row per key; that is a key-only hash aggregate (no per-row buffers, even
+    for text columns) with a map-side step before the shuffle.
     """
     df = read_table(spark, root, name)
     keys = COPY_KEYS[name]
     if columns is not None:
         wanted = list(dict.fromkeys([*keys, *columns]))
         df = df.select(*wanted)
-    return once_per_key(df, keys)
+    return df.dropDuplicates()
 
 
 def play_index(play_id_col: str = "play_id"):

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from sheetwise.session import materialize
+
 # Above this many transient states the chain is solved by distributed
 # iteration instead of one dense solve; below it the matrix is at most
 # DENSE_STATE_LIMIT**2 doubles (32 MB), a proven bound for one task.
@@ -81,7 +83,9 @@ def expected_steps_to_absorption(shares: DataFrame, terminals: Sequence[str], sr
     number of transient states is counted first) are solved exactly in one
     task; larger ones by distributed fixed-point iteration.
     """
-    edges = shares.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(share).alias("share"))
+    # The shares table has one row per state pair; it is written once so the
+    # size check and the solve do not both recompute it from the raw log.
+    edges = materialize(shares.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(share).alias("share")))
     term = F.col("src").isin(list(terminals))
     transient_count = edges.where(~term | F.col("src").isNull()).select("src").distinct().count()
     if transient_count <= dense_limit:

@@ -6,15 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, functions as F
 
+from sheetwise.session import materialize
 
-def quadrants(marks: DataFrame, axes: Mapping[str, tuple[str, str]]) -> DataFrame:
+
+def quadrants(marks: DataFrame, axes: Mapping[str, tuple[str, str]], reuse: bool = True) -> DataFrame:
     """Add the mean of each axis over all marks and a ``>=`` high flag per mark.
 
     ``axes`` maps a value column to ``(mean_name, flag_name)``.  Each mean is
     the unweighted mean over marks with a non-NULL value, computed once as a
     scalar subquery (one row, evaluated before the main plan) rather than by
     an unpartitioned window or a cross join; the flag is NULL for a NULL value.
+    With ``reuse`` the marks are materialized first, so the raw rows are read
+    and aggregated once for both the means and the marks.
     """
+    if reuse:
+        marks = materialize(marks)
     means = marks.select(*[F.avg(F.col(col).cast("double")).alias(mean) for col, (mean, _) in axes.items()])
     out = marks
     for col, (mean, flag) in axes.items():

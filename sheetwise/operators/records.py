@@ -31,7 +31,8 @@ def take_until_stop(lines: DataFrame, session: str = "session_id", seq: str = "s
 
     Exact repeats (equal session and seq) count once.
     """
-    deduped = lines.select(session, seq, line).dropDuplicates([session, seq])
+    # Equal (session, seq) rows are exact copies: a key-only aggregate collapses them.
+    deduped = lines.select(session, seq, line).dropDuplicates()
     return take_until(deduped, session, seq, is_terminator(F.col(line), word))
 
 

@@ -10,6 +10,7 @@ from sheetwise.operators.distribution import box_summary
 from sheetwise.operators.measures import filter_members, having_not_null, weighted
 from sheetwise.operators.ranking import best_within, top_members, top_per_group, with_group_total
 from sheetwise.plans.books import box_sql
+from sheetwise.session import materialize
 from sheetwise.sources.tables import read_table
 
 EARLY_YEARS = tuple(range(1980, 2005))  # release years 1980 to 2004
@@ -36,6 +37,9 @@ def best_titles(games: DataFrame, years: Sequence[int], k: int = 3) -> DataFrame
         F.sum("Global_Sales").alias("global_sales"),
         weighted(F.col("User_Score"), F.col("User_Count"), "avg").alias("score"),
     ).where(F.col("score").isNotNull())
+    # Both ranks read the same marks: materialize them once instead of
+    # re-aggregating the raw rows per branch.
+    marks = materialize(marks)
     in_year = top_per_group(marks, "year", "score", k, name="year_rank")
     best_years = best_within(marks, "name", "score").select("year", "name")
     chosen = in_year.join(best_years.withColumnRenamed("name", "_n").withColumnRenamed("year", "_y"),

@@ -32,13 +32,15 @@ def kv_rejects(spark: SparkSession, root: str) -> DataFrame:
 def kv_to_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One JSON object per session (last value wins), written as JSON Lines with a rejects report.
 
-    Objects go to ``<out_dir>/objects`` and rejected lines to
-    ``<out_dir>/rejects``; without ``out_dir`` a new folder below the shared
+    The objects are computed once into ``<out_dir>/table`` (Parquet), then
+    written as text to ``<out_dir>/objects``; rejected lines go to
+    ``<out_dir>/rejects``.  Without ``out_dir`` a new folder below the shared
     checkpoint folder is used.  Returns the objects as ``(session_id, json, pairs)``.
     """
-    kept = kept_lines(spark, root)
-    objects = kv.kv_collect(kv.kv_parse(kept))
     target = out_dir or f"{checkpoint_root(spark)}/sheetwise/kv_json/{new_version()}"
+    kept = kept_lines(spark, root)
+    kv.kv_collect(kv.kv_parse(kept)).write.mode("errorifexists").parquet(f"{target}/table")
+    objects = spark.read.parquet(f"{target}/table")
     kv.write_json_lines(objects, f"{target}/objects")
     kv.kv_rejects(kept).write.mode("errorifexists").json(f"{target}/rejects")
     return objects

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at run time, and skew handling splits hot join keys.
@@ -58,3 +58,17 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table below a data folder."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+
+    Used where a reduced table (marks, per-key summaries) feeds several
+    branches that would otherwise each re-read and re-aggregate the raw
+    rows.  The copy is a reliable checkpoint, so it survives the loss of
+    executors, and it cuts the lineage.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        checkpoint_root(spark)
+    return df.checkpoint(eager=True)

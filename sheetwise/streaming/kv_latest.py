@@ -67,7 +67,7 @@ def latest_for_sessions(lines: DataFrame) -> DataFrame:
 def upsert_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of lines into the state tables."""
     attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    delivered = batch.select("session_id", "seq", "line").dropDuplicates(["session_id", "seq"])
+    delivered = batch.select("session_id", "seq", "line").dropDuplicates()
     delivered.write.mode("errorifexists").parquet(f"{state_dir}/lines/attempt={attempt}")
     touched = delivered.select("session_id").distinct()
     history = spark.read.parquet(f"{state_dir}/lines").select("session_id", "seq", "line")

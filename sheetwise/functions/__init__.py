@@ -1,13 +1,15 @@
 """Column expressions used inside the operators: naming, coercion, formats, ratios."""
 
 from sheetwise.functions.names import snake_case, to_snake_case_columns
-from sheetwise.functions.numbers import coerce_number, parse_int, parse_double
-from sheetwise.functions.formatting import format_dollars, format_whole_percent
-from sheetwise.functions.arithmetic import rescale, capped_ratio, choose_measure, safe_ratio
+from sheetwise.functions.numbers import coerce_number, coerce_types, parse_int, parse_double
+from sheetwise.functions.formatting import format_dollars, format_measure, format_whole_percent
+from sheetwise.functions.arithmetic import (capped_ratio, choose_measure, derive, rescale, round_half_up,
+                                            safe_ratio, truncate)
 from sheetwise.functions.text import csv_fields, quoted_csv_fields, is_terminator, field
 
 __all__ = [
-    "snake_case", "to_snake_case_columns", "coerce_number", "parse_int", "parse_double",
-    "format_dollars", "format_whole_percent", "rescale", "capped_ratio", "choose_measure",
-    "safe_ratio", "csv_fields", "quoted_csv_fields", "is_terminator", "field",
+    "snake_case", "to_snake_case_columns", "coerce_number", "coerce_types", "parse_int", "parse_double",
+    "format_dollars", "format_measure", "format_whole_percent", "rescale", "capped_ratio", "choose_measure",
+    "derive", "round_half_up", "safe_ratio", "truncate", "csv_fields", "quoted_csv_fields", "is_terminator",
+    "field",
 ]

@@ -40,3 +40,25 @@ def choose_measure(choice: str | Column, options: Mapping[str, Column]) -> Colum
     if expr is None:
         return F.lit(None).cast("double")
     return expr
+
+
+def derive(df, exprs):
+    """Add named row calculations in order, so a later one may use an earlier one.
+
+    ``exprs`` maps a name to a Column or to a function of the DataFrame built
+    so far returning a Column.
+    """
+    out = df
+    for name, expr in exprs.items():
+        out = out.withColumn(name, expr(out) if callable(expr) else expr)
+    return out
+
+
+def round_half_up(value: Column) -> Column:
+    """Round to the nearest whole number, halves up (``floor(x + 0.5)``)."""
+    return F.floor(value + F.lit(0.5))
+
+
+def truncate(value: Column) -> Column:
+    """Drop the fraction toward zero, as a whole number."""
+    return value.cast("bigint")

@@ -20,3 +20,12 @@ def format_whole_percent(fraction: Column) -> Column:
     """A fraction shown as a whole percent: 0.56 is ``56%``, 1.0 is ``100%``."""
     whole = F.round(fraction * 100, 0).cast("bigint")
     return F.when(fraction.isNotNull(), F.concat(whole.cast("string"), F.lit("%")))
+
+
+def format_measure(value: Column, style: str) -> Column:
+    """Format a measure for display: ``dollars`` (``-$1,234``) or ``percent`` (``56%``)."""
+    if style == "dollars":
+        return format_dollars(value)
+    if style == "percent":
+        return format_whole_percent(value)
+    raise ValueError(f"unknown format style {style!r}")

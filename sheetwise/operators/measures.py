@@ -115,3 +115,8 @@ def measures_long(marks: DataFrame, ids: Sequence[str], measures: Sequence[str],
     """Several measures as (name, value) rows, values cast to double."""
     casted = marks.select(*ids, *[F.col(m).cast("double").alias(m) for m in measures])
     return casted.unpivot(list(ids), list(measures), name, value)
+
+
+def weighted_score(df: DataFrame, dims, value: str, weight: str, how: str = "sum", name: str = "score") -> DataFrame:
+    """Per group, SUM or AVG of ``value * weight`` (the engagement score)."""
+    return group_measures(df, dims, {name: weighted(F.col(value), F.col(weight), how)})

@@ -109,3 +109,9 @@ def pick_preferred(candidates: DataFrame, key: str | Sequence[str], priority: Co
     packed = F.struct(priority.alias("p"), F.col(tie_break).alias("t"), *[F.col(c) for c in keep])
     best = candidates.groupBy(*keys).agg(F.min(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep])
+
+
+def best_period(marks: DataFrame, entity: str | Sequence[str], score: str,
+                decimals: int = SCORE_DECIMALS) -> DataFrame:
+    """Periods ranked first within their entity: the rank formula along the other axis."""
+    return best_within(marks, entity, score, decimals)

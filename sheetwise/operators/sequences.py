@@ -147,3 +147,18 @@ def leader_changes(df: DataFrame, group: str | Sequence[str], index: str, margin
         F.min(F.col("_offset") + first_here).cast("bigint").alias("first_change_step"),
     )
     return per_group
+
+
+def steps_to_terminal(df: DataFrame, group: str | Sequence[str], index: str, state: str, terminals,
+                      chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Observed steps from each non-terminal state to the next terminal one.
+
+    Per state: ``mean_steps`` over rows followed by a terminal row of their
+    group (NULL if none), ``finished`` and ``unfinished`` counts.
+    """
+    stepped = steps_to_next(df, group, index, F.col(state).isin(list(terminals)), chunk_size)
+    others = stepped.where(~F.coalesce(F.col(state).isin(list(terminals)), F.lit(False)))
+    return others.groupBy(state).agg(
+        F.avg("steps_to_target").alias("mean_steps"),
+        F.count("steps_to_target").cast("bigint").alias("finished"),
+        F.count_if(F.col("steps_to_target").isNull()).cast("bigint").alias("unfinished"))

@@ -21,7 +21,7 @@ from sheetwise.operators.measures import filter_members
 from sheetwise.operators.quadrants import quadrants
 from sheetwise.operators.ranking import top_per_group
 from sheetwise.operators.relations import Edge, Relationships, related_aggregate
-from sheetwise.operators.sequences import leader_changes, ordered_steps, steps_to_next
+from sheetwise.operators.sequences import leader_changes, ordered_steps, steps_to_terminal
 from sheetwise.operators.series import trend_slope
 from sheetwise.sources.tables import play_index, read_once
 
@@ -445,12 +445,7 @@ SELECT src AS src_event, dst AS dst_event, CAST(n AS BIGINT) AS transitions,
 def plays_to_goal(spark: SparkSession, root: str) -> DataFrame:
     """Observed mean plays from each play type to the next goal of the same game, with unfinished counts."""
     plays = _ordered_plays(spark, root, ["event"])
-    stepped = steps_to_next(plays, "game_id", "n", F.col("event") == GOAL_EVENT)
-    others = stepped.where(~F.col("event").eqNullSafe(F.lit(GOAL_EVENT)))
-    return others.groupBy("event").agg(
-        F.avg("steps_to_target").alias("mean_steps"),
-        F.count("steps_to_target").cast("bigint").alias("finished"),
-        F.count_if(F.col("steps_to_target").isNull()).cast("bigint").alias("unfinished"))
+    return steps_to_terminal(plays, "game_id", "n", "event", [GOAL_EVENT])
 
 
 PLAYS_TO_GOAL_SQL = """

@@ -596,3 +596,31 @@ def scoring_anomalies(plays: DataFrame, games: DataFrame, z_limit: float = UNUSU
         "game_id", F.lit(None).cast("string").alias("play_id"), F.lit(None).cast("bigint").alias("step"),
         F.lit("unusual_total").alias("reason"), F.format_string("total %d, z %.2f", booked, z).alias("detail"))
     return play_rows.unionByName(final).unionByName(unusual)
+
+
+def team_goal_differential_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of each team's goal differential across its games, per season.
+
+    Each booked game gives a home and an away team row; per (season, team)
+    the games are ordered by start time, then game id, and the slope of
+    goals for minus goals against on the 0-based position is reported.
+    """
+    games = read_once(spark, root, "hockey_games",
+                      ["season", "date_time_GMT", "home_team_id", "away_team_id", "home_goals", "away_goals"])
+    rows = _team_rows(games.select("game_id", "season", "home_team_id", "away_team_id", "home_goals", "away_goals"))
+    rows = rows.join(games.select("game_id", "date_time_GMT"), "game_id", "inner")
+    rows = rows.withColumn("differential", F.col("goals_for") - F.col("goals_against"))
+    trend = trend_slope(rows, ["season", "team_id"], ["date_time_GMT", "game_id"], "differential")
+    return trend.select("season", "team_id", F.col("steps").alias("games"), "slope")
+
+
+TEAM_DIFFERENTIAL_TREND_SQL = """
+WITH gm AS (SELECT DISTINCT game_id, season, date_time_GMT, home_team_id, away_team_id, home_goals, away_goals
+            FROM hockey_games),
+t AS (SELECT game_id, season, date_time_GMT, home_team_id AS team_id, home_goals - away_goals AS d FROM gm
+      UNION ALL SELECT game_id, season, date_time_GMT, away_team_id, away_goals - home_goals FROM gm),
+x AS (SELECT *, row_number() OVER (PARTITION BY season, team_id ORDER BY date_time_GMT, game_id) - 1 AS x FROM t)
+SELECT season, team_id, CAST(count(*) AS BIGINT) AS games,
+       CASE WHEN count(*) < 2 OR var_pop(x) = 0 THEN NULL ELSE regr_slope(d, x) END AS slope
+FROM x GROUP BY season, team_id
+"""

@@ -68,3 +68,43 @@ KV_JSON_SQL = (
 KV_LATEST_SQL = (
     f"WITH pairs AS ({KV_PAIRS_SQL}) SELECT session_id, key, arg_max(value, seq) AS value, max(seq) AS seq "
     "FROM pairs GROUP BY 1, 2")
+
+
+def kv_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: lines delivered, lines kept before the stop, valid pairs, rejects, keys, stopped.
+
+    One row per session of the raw lines (copies counted once).  ``stopped``
+    tells whether the session ever typed a terminator.
+    """
+    from pyspark.sql import functions as F
+
+    from sheetwise.functions.text import is_terminator
+
+    lines = read_table(spark, root, "kv_lines").select("session_id", "seq", "line").dropDuplicates()
+    delivered = lines.groupBy("session_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.coalesce(F.bool_or(is_terminator(F.col("line"))), F.lit(False)).alias("stopped"))
+    kept = kv.split_pairs(kv.take_until(lines, "session_id", "seq", is_terminator(F.col("line"))))
+    per_kept = kept.groupBy("session_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("kept"),
+        F.count_if(F.col("valid")).cast("bigint").alias("pairs"),
+        F.count_if(~F.col("valid")).cast("bigint").alias("rejects"))
+    keys = kv.kv_parse(kept.drop("_parts", "valid")).groupBy("session_id").agg(
+        F.count_distinct("key").cast("bigint").alias("keys"))
+    out = delivered.join(per_kept, "session_id", "left").join(keys, "session_id", "left")
+    return out.select("session_id", "lines", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"),
+                      F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+                      F.coalesce("rejects", F.lit(0)).cast("bigint").alias("rejects"),
+                      F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys"), "stopped")
+
+
+KV_SESSION_SUMMARY_SQL = (
+    "WITH l AS (SELECT DISTINCT session_id, seq, line FROM kv_lines), "
+    "d AS (SELECT session_id, CAST(count(*) AS BIGINT) AS lines, "
+    "coalesce(bool_or(lower(" + _STRIP.format("line") + ") = 'stop'), false) AS stopped FROM l GROUP BY 1), "
+    f"p AS ({KV_PARTS_SQL}), k AS (SELECT session_id, CAST(count(*) AS BIGINT) AS kept, "
+    "CAST(count_if(valid) AS BIGINT) AS pairs, CAST(count_if(NOT valid) AS BIGINT) AS rejects FROM p GROUP BY 1), "
+    f"v AS (SELECT session_id, CAST(count(DISTINCT key) AS BIGINT) AS keys FROM ({KV_PAIRS_SQL}) GROUP BY 1) "
+    "SELECT d.session_id, d.lines, coalesce(k.kept, 0) AS kept, coalesce(k.pairs, 0) AS pairs, "
+    "coalesce(k.rejects, 0) AS rejects, coalesce(v.keys, 0) AS keys, d.stopped "
+    "FROM d LEFT JOIN k ON d.session_id = k.session_id LEFT JOIN v ON d.session_id = v.session_id")

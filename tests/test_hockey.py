@@ -27,6 +27,7 @@ CASES = [
     (hockey.play_transition_shares, hockey.TRANSITION_SHARES_SQL, ["src_event", "dst_event"]),
     (hockey.plays_to_goal, hockey.PLAYS_TO_GOAL_SQL, ["event"]),
     (hockey.skater_points_trend, hockey.POINTS_TREND_SQL, ["player_id"]),
+    (hockey.team_goal_differential_trend, hockey.TEAM_DIFFERENTIAL_TREND_SQL, ["season", "team_id"]),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (records.kv_take_until_stop, records.KEPT_LINES_SQL, ["session_id", "seq"]),
     (records.kv_parse, records.KV_PAIRS_SQL, ["session_id", "seq"]),
     (records.kv_rejects, records.KV_REJECTS_SQL, ["session_id", "seq"]),
+    (records.kv_session_summary, records.KV_SESSION_SUMMARY_SQL, ["session_id"]),
     (landing.festivals_load, landing.FESTIVALS_SQL, ["file_name", "line_no"]),
     (landing.sleep_load, landing.SLEEP_SQL, ["file_name", "line_no"]),
     (landing.countries_load, landing.COUNTRIES_SQL, ["file_name", "line_no"]),

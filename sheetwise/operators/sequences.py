@@ -73,21 +73,30 @@ def steps_to_next(df: DataFrame, group: str | Sequence[str], index: str, is_targ
                   chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """For every row, the number of steps to the next later target row of its group.
 
-    Adds ``step`` and ``steps_to_target`` (NULL when no target follows).
+    Adds ``step`` and ``steps_to_target`` (NULL when no target follows).  One
+    window pass per (group, chunk) finds the next target inside the chunk;
+    the per-chunk summaries (row count, first target) are aggregated on the
+    same partitioning and combined per group, then joined back.
     """
     keys = _keys(group)
-    stepped = ordered_steps(df, keys, index, (), chunk_size).withColumn("_target", is_target)
-    chunked = chunk_rows(stepped, keys, index, chunk_size)
-    after = (Window.partitionBy(*keys, "_chunk").orderBy(index)
-             .rowsBetween(1, Window.unboundedFollowing))
-    local = chunked.withColumn("_next_local", F.min(F.when(F.col("_target"), F.col("step"))).over(after))
-    summaries = local.groupBy(*keys, "_chunk").agg(F.min(F.when(F.col("_target"), F.col("step"))).alias("_first_t"))
-    later = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
-    summaries = summaries.withColumn("_next_chunk_t", F.min("_first_t").over(later)).drop("_first_t")
-    joined = join_on_groups(local, summaries, [*keys, "_chunk"], "inner")
-    nxt = F.coalesce(F.col("_next_local"), F.col("_next_chunk_t"))
-    return joined.withColumn("steps_to_target", (nxt - F.col("step")).cast("bigint")).drop(
-        "_chunk", "_next_local", "_next_chunk_t", "_target")
+    rows = chunk_rows(df.withColumn("_target", is_target), keys, index, chunk_size)
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(index)
+    after = in_chunk.rowsBetween(1, Window.unboundedFollowing)
+    rows = rows.withColumn("_pos", F.row_number().over(in_chunk))
+    rows = rows.withColumn("_next_local", F.min(F.when(F.col("_target"), F.col("_pos"))).over(after))
+    chunks = rows.groupBy(*keys, "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.when(F.col("_target"), F.col("_pos"))).alias("_first_t"))
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+    chunks = chunks.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    chunks = chunks.withColumn("_next_chunk_t", F.min(F.col("_offset") + F.col("_first_t")).over(
+        across.rowsBetween(1, Window.unboundedFollowing))).select(*keys, "_chunk", "_offset", "_next_chunk_t")
+    joined = join_on_groups(rows, chunks, [*keys, "_chunk"], "inner")
+    step = F.col("_offset") + F.col("_pos")
+    nxt = F.coalesce(F.col("_offset") + F.col("_next_local"), F.col("_next_chunk_t"))
+    return (joined.withColumn("step", step.cast("bigint"))
+            .withColumn("steps_to_target", (nxt - step).cast("bigint"))
+            .drop("_chunk", "_pos", "_next_local", "_offset", "_next_chunk_t", "_target"))
 
 
 def leader_changes(df: DataFrame, group: str | Sequence[str], index: str, margin: Column,

@@ -178,6 +178,7 @@ def test_anomaly_queue_matches_brute_force(spark):
 
 
 def test_anomaly_reasons_on_built_rows(spark):
+    # Plays and games made up for the test.
     # Game 1: a score change on a shot, goals that do not move the total, a falling score.
     # Game 2: booked 3-0 after a shootout, but the plays end 1-0.
     plays = [("1_1", 1, "Faceoff", 0, 0), ("1_2", 1, "Shot", 1, 0), ("1_3", 1, "Goal", 1, 0),

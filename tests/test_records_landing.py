@@ -27,7 +27,7 @@ def test_matches_sql(spark, folder, query, sql, key):
     assert_same(query(spark, root), duckdb_frame(root, sql), key)
 
 
-# Lines typed into one session; the quotes in the comments only show blanks.
+# Key/value lines of one session, made up for the test.
 EXAMPLE = ["b||1", " a || 2 ", "b||3", "nosep", "x||y||z", "||v", "k|| ", "p|||q", " STOP ", "late||9"]
 
 
@@ -62,6 +62,7 @@ def test_json_lines_written(spark, scratch_dir):
 
 
 def test_money_and_short_lines(spark):
+    # Festival lines made up for the test, including a short and an unknown-money line.
     rows = [("festivals/a.csv", 1, "h\r"), ("festivals/a.csv", 2, "3, Ardland,453000,26-50, Mixed,DKK 240 million,Reggae/Folk\r"),
             ("festivals/a.csv", 3, "4, X,1,18-35, Y,IDR 1.5 billion, Rock / Pop"), ("festivals/a.csv", 4, "5, X,1"),
             ("festivals/a.csv", 5, "6, X,,18-35, Y,unknown,Rock")]

@@ -35,15 +35,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def once_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key for tables whose equal keys mark exact copies.
-
-    ``dropDuplicates`` plans as an aggregate with a partial (map-side) step, so a
-    key copied many times collapses before the shuffle.
-    """
-    return df.dropDuplicates(list(keys))
-
-
 def read_once(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a raw table with copies collapsed to one row per copy key.
 

@@ -91,6 +91,11 @@ def test_snapshots_keep_rows_and_metadata(spark, scratch_dir):
     assert dict(goals.dtypes)["game_winning_goal"] == "bigint"
     rel = read_snapshot(spark, scratch_dir, "hockey_relationships").collect()
     assert len(rel) == 5
+    together = extracts.read_together(spark, scratch_dir)
+    from pyspark.sql import functions as F
+    plays, games = together["hockey_plays"], together["hockey_games"]
+    linked = plays.join(games, F.col("hockey_plays.game_id") == F.col("hockey_games.game_id"), "inner")
+    assert linked.select("hockey_plays.game_id", "hockey_games.season").count() > 0
 
 
 def test_approx_profile_within_tolerance(spark):

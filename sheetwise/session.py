@@ -72,3 +72,19 @@ def materialize(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         checkpoint_root(spark)
     return df.checkpoint(eager=True)
+
+
+def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small table of literal rows built on the JVM side (no Python workers).
+
+    ``schema`` is a DDL string such as ``"a bigint, b string"``; an empty
+    ``rows`` gives an empty table of that schema.
+    """
+    from pyspark.sql import functions as F, types as T
+
+    struct = T._parse_datatype_string(schema)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    records = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*records)))

@@ -72,9 +72,11 @@ def read_snapshot(spark: SparkSession, base: str, name: str) -> DataFrame:
 def write_relationships(spark: SparkSession, base: str, name: str, edges: Sequence[tuple[str, str, str, str]],
                         version: str | None = None) -> DataFrame:
     """Record declared key equalities ``(child, child_key, parent, parent_key)`` beside snapshots."""
+    from sheetwise.session import literal_table
+
     rows = [(c, ck, p, pk) for c, ck, p, pk in edges]
     schema = "child string, child_key string, parent string, parent_key string"
-    return write_snapshot(spark.createDataFrame(rows, schema), base, name, version)
+    return write_snapshot(literal_table(spark, rows, schema), base, name, version)
 
 
 SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)

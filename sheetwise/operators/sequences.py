@@ -28,6 +28,27 @@ def chunk_rows(df: DataFrame, group: Sequence[str], index: str, chunk_size: int)
     return df.withColumn("_chunk", F.floor(F.col(index) / F.lit(chunk_size)).cast("bigint"))
 
 
+def positions(df: DataFrame, group: str | Sequence[str], order: Sequence[str | Column], chunk: Column,
+              name: str = "step") -> DataFrame:
+    """1-based position of each row within its group by ``order``.
+
+    ``chunk`` must not decrease along ``order`` within a group (for example
+    the day number divided by a block length); rows are numbered inside
+    (group, chunk) windows and offset by the row counts of earlier chunks,
+    so a group with very many rows is numbered by many tasks.
+    """
+    keys = _keys(group)
+    chunked = df.withColumn("_chunk", chunk.cast("bigint"))
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    local = chunked.withColumn("_pos", F.row_number().over(in_chunk))
+    counts = local.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+    counts = counts.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = join_on_groups(local, counts.select(*keys, "_chunk", "_offset"), [*keys, "_chunk"], "inner")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint")).drop("_chunk", "_pos", "_offset")
+
+
 def ordered_steps(df: DataFrame, group: str | Sequence[str], index: str,
                   carry: Sequence[str] = (), chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Number rows 1, 2, ... within each group by ``index`` and attach the next row.

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sheetwise.functions.arithmetic import safe_ratio
+from sheetwise.operators.sequences import leader_changes, positions
 
 
 def daily_pairs(events: DataFrame, key: str, ts: str, kind: str, value: str,
@@ -35,13 +36,34 @@ def daily_pairs(events: DataFrame, key: str, ts: str, kind: str, value: str,
     )
 
 
+# Days per block when numbering a daily series: a block holds at most this many steps of one key.
+DAY_BLOCK = 4096
+# Microseconds per block when numbering by a timestamp (one week).
+TIME_BLOCK_MICROS = 7 * 24 * 3600 * 1_000_000
+
+
+def block_of(first_order: Column, data_type: str) -> Column:
+    """A block number that does not decrease along ``first_order`` (a date, timestamp or number)."""
+    if data_type == "date":
+        return F.floor(F.datediff(first_order, F.lit("1970-01-01").cast("date")) / F.lit(DAY_BLOCK))
+    if data_type.startswith("timestamp"):
+        return F.floor(F.unix_micros(first_order.cast("timestamp")) / F.lit(TIME_BLOCK_MICROS))
+    return F.floor(first_order.cast("double") / F.lit(DAY_BLOCK))
+
+
 def with_position(series: DataFrame, key: str | Sequence[str], order: Sequence[str] | str,
                   name: str = "x") -> DataFrame:
-    """Add the 0-based position of each step within its key."""
+    """Add the 0-based position of each step within its key (as double, for regressions).
+
+    Positions come from blocked windows (see :func:`sheetwise.operators.sequences.positions`),
+    blocked on the first order column, so one key with very many steps is
+    still numbered by many tasks.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
-    window = Window.partitionBy(*keys).orderBy(*orders)
-    return series.withColumn(name, (F.row_number().over(window) - 1).cast("double"))
+    first_type = dict(series.dtypes)[orders[0]]
+    numbered = positions(series, keys, orders, block_of(F.col(orders[0]), first_type), "_step")
+    return numbered.withColumn(name, (F.col("_step") - 1).cast("double")).drop("_step")
 
 
 def slope(y: Column, x: Column) -> Column:
@@ -103,10 +125,26 @@ def lead_changes(series: DataFrame, key: str, order: Sequence[str] | str, a: str
     """Per key: first leader (``a`` or ``b``), number of lead changes and step of the first.
 
     Step 1 is the first row; there ``a`` leads only if ``a > b``.  Later ties
-    keep the leader.  The stated leader is carried forward with a running
-    ``last(..., ignorenulls)`` over the key's steps, and changes are counted
-    against the previous step's leader with ``lag``.
+    keep the leader.  When the series is ordered by a single date or whole
+    number (one row per value), the chunked one-pass scan of
+    :func:`sheetwise.operators.sequences.leader_changes` is used; otherwise the
+    stated leader is carried forward with a running ``last(..., ignorenulls)``
+    over the key's steps and changes are counted with ``lag``.
     """
+    orders = [order] if isinstance(order, str) else list(order)
+    if len(orders) == 1 and dict(series.dtypes)[orders[0]] in ("date", "int", "bigint"):
+        index = F.col(orders[0])
+        if dict(series.dtypes)[orders[0]] == "date":
+            index = F.datediff(index, F.lit("1970-01-01").cast("date"))
+        indexed = series.withColumn("_idx", index.cast("bigint"))
+        out = leader_changes(indexed, key, "_idx", F.col(a) - F.col(b))
+        return out.select(key, "steps",
+                          F.when(F.col("first_leader_a"), F.lit("a")).otherwise(F.lit("b")).alias("first_leader"),
+                          "lead_changes", "first_change_step")
+    return _lead_changes_window(series, key, orders, a, b)
+
+
+def _lead_changes_window(series: DataFrame, key: str, order: Sequence[str], a: str, b: str) -> DataFrame:
     orders = [order] if isinstance(order, str) else list(order)
     w = Window.partitionBy(key).orderBy(*orders)
     va, vb = F.col(a), F.col(b)

@@ -51,3 +51,19 @@ def test_registered_run_matches_batch(spark, scratch_dir):
         rows = [tuple(r) for r in expected]
 
     assert_same(got, Expected, ["session_id", "key"])
+
+
+def test_late_terminator_retracts_earlier_pairs(spark, scratch_dir):
+    # Lines made up for the test, delivered in three files.
+    schema = "session_id bigint, seq bigint, line string, received_at timestamp_ntz"
+    first = [(1, 1, "a||1", None), (1, 2, "b||2", None), (1, 4, "a||4", None), (2, 1, "k||x", None)]
+    second = [(1, 3, " Stop ", None), (2, 2, "k||y", None)]
+    third = [(1, 2, "b||2", None), (2, 5, "STOP", None), (2, 6, "k||z", None)]
+    source = os.path.join(scratch_dir, "incoming")
+    for i, rows in enumerate([first, second, third]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(source, f"part-{i}"))
+    state, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
+    query = kv_latest.start(spark, os.path.join(source, "part-*"), state, ckpt, max_files_per_trigger=1, buckets=4)
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in kv_latest.read_latest(spark, state).collect())
+    assert got == [(1, "a", "1", 1), (1, "b", "2", 2), (2, "k", "y", 2)]

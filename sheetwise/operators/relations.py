@@ -7,8 +7,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sheetwise.operators.joins import join_on_groups
-
 
 @dataclass(frozen=True)
 class Edge:
@@ -26,6 +24,9 @@ class Relationships:
 
     tables: dict[str, DataFrame]
     edges: list[Edge] = field(default_factory=list)
+    # Tables already reduced to one row per key (for example by collapsing
+    # copies); lookups into them skip their own de-duplication.
+    unique: set[str] = field(default_factory=set)
 
     def parent_of(self, table: str) -> Edge | None:
         for edge in self.edges:
@@ -44,13 +45,15 @@ def related_aggregate(rel: Relationships, dims_table: str, dims: Sequence[str],
                       measures: Mapping[str, tuple[str, Column]], fill: object = 0) -> DataFrame:
     """Measures from several tables by a dimension of one table, each row counted once.
 
-    ``measures`` maps an output name to ``(table, aggregate)``.  Every measure
-    table is first reduced by its own link key, then the reduced rows climb the
-    declared edges one at a time, re-aggregating after each lookup.  Because
-    each lookup side is reduced to one row per key, a join can never multiply
-    rows, and rows whose link is missing keep a NULL dimension instead of being
-    lost.  Results of the separate tables are combined with null-safe full
-    joins on the dimensions.  Sums of nothing become ``fill``.
+    ``measures`` maps an output name to ``(table, aggregate)``; aggregates
+    must be additive (counts and sums), since partial results are summed as
+    they climb.  Every measure table is first reduced by its own link key,
+    then the reduced rows climb the declared edges one at a time,
+    re-aggregating after each lookup.  Because each lookup side is one row per
+    key, a join can never multiply rows, and rows whose link is missing keep a
+    NULL dimension instead of being lost.  The per-table results are stacked
+    with one union and summed per dimension, a single small shuffle.  Sums of
+    nothing become ``fill``.
     """
     dims = list(dims)
     dim_table = rel.tables[dims_table]
@@ -74,23 +77,30 @@ def related_aggregate(rel: Relationships, dims_table: str, dims: Sequence[str],
         while True:
             parent = rel.tables[edge.parent]
             if edge.parent == dims_table:
-                lookup = parent.select(F.col(edge.parent_key).alias("_link"), *dims).dropDuplicates(["_link"])
+                lookup = parent.select(F.col(edge.parent_key).alias("_link"), *dims)
+                if edge.parent not in rel.unique:
+                    lookup = lookup.dropDuplicates(["_link"])
                 joined = current.join(lookup, "_link", "left")
                 current = joined.groupBy(*dims).agg(*[F.sum(n).alias(n) for n in names])
                 break
             up = rel.parent_of(edge.parent)
             if up is None:
                 raise ValueError(f"table {edge.parent} has no path to {dims_table}")
-            lookup = (parent.select(F.col(edge.parent_key).alias("_link"), F.col(up.child_key).alias("_up"))
-                      .dropDuplicates(["_link"]))
+            lookup = parent.select(F.col(edge.parent_key).alias("_link"), F.col(up.child_key).alias("_up"))
+            if edge.parent not in rel.unique:
+                lookup = lookup.dropDuplicates(["_link"])
             joined = current.join(lookup, "_link", "left")
             current = joined.groupBy(F.col("_up").alias("_link")).agg(*[F.sum(n).alias(n) for n in names])
             edge = up
         results.append(current)
 
-    combined = results[0]
-    for part in results[1:]:
-        combined = join_on_groups(combined, part, dims, "full_outer")
+    names = list(measures)
+    stacked = None
+    for part in results:
+        padded = part.select(*dims, *[F.col(n) if n in part.columns else F.lit(None).cast("bigint").alias(n)
+                                      for n in names])
+        stacked = padded if stacked is None else stacked.unionByName(padded)
+    combined = stacked.groupBy(*dims).agg(*[F.sum(n).alias(n) for n in names])
     if fill is not None:
         combined = combined.fillna({n: fill for n in measures})
     return combined

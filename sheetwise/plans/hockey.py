@@ -134,7 +134,8 @@ def hockey_relationships(spark: SparkSession, root: str) -> Relationships:
     # Seasons of goals and penalties come from the play with the same play_id.
     edges = [Edge(*e) for e in HOCKEY_EDGES if e[0] != "hockey_penalties"]
     edges.append(Edge("hockey_penalties", "play_id", "hockey_plays", "play_id"))
-    return Relationships(tables, edges)
+    # Copies are collapsed on read, so games and plays are one row per key.
+    return Relationships(tables, edges, unique={"hockey_games", "hockey_plays"})
 
 
 def hockey_season_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -197,11 +197,13 @@ def hockey_score_reconcile(spark: SparkSession, root: str) -> DataFrame:
     plays = read_once(spark, root, "hockey_plays", ["game_id", "event", "team_id_for"])
     booked = _team_rows(games).select("game_id", "team_id", F.col("goals_for").alias("booked"))
     game_ids = games.select("game_id", F.lit(True).alias("_game"))
-    played = plays.groupBy("game_id").agg(F.lit(True).alias("_plays"))
-    goal_teams = (plays.where(F.col("event") == GOAL_EVENT)
-                  .select("game_id", parse_int(F.col("team_id_for")).alias("team_id"))
-                  .where(F.col("team_id").isNotNull())
-                  .groupBy("game_id", "team_id").agg(F.count(F.lit(1)).alias("_goals")))
+    # One aggregate over the plays: goals per credited team, plus one row per
+    # game for everything else, which also marks the games that have plays.
+    credited = F.when(F.col("event") == GOAL_EVENT, parse_int(F.col("team_id_for")))
+    per_team = plays.groupBy("game_id", credited.alias("team_id")).agg(
+        F.count_if(F.col("event") == GOAL_EVENT).alias("_goals"))
+    played = per_team.groupBy("game_id").agg(F.lit(True).alias("_plays"))
+    goal_teams = per_team.where(F.col("team_id").isNotNull())
     keyed = booked.join(goal_teams, ["game_id", "team_id"], "full_outer")
     keyed = keyed.join(game_ids, "game_id", "left").join(played, "game_id", "left")
     has_plays = F.coalesce(F.col("_plays"), F.lit(False))

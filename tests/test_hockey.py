@@ -190,3 +190,24 @@ def test_anomaly_reasons_on_built_rows(spark):
     assert got == {(1, "1_2", 2, "score_without_goal"), (1, "1_3", 3, "goal_without_score"),
                    (1, "1_4", 4, "goal_without_score"), (1, "1_4", 4, "score_decrease"),
                    (2, None, None, "final_mismatch")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_box_against_exact_ranks(spark, folder):
+    root = f"{data_root()}/{folder}"
+    skaters = spark.read.parquet(f"{root}/skater_game_stats.parquet").select(
+        "game_id", "player_id", "timeOnIce").dropDuplicates()
+    games = spark.read.parquet(f"{root}/hockey_games.parquet").select("game_id", "season").dropDuplicates()
+    values = skaters.join(games, "game_id").toPandas()
+    got = {r.season: r for r in hockey.skater_toi_box_approx(spark, root).collect()}
+    assert set(got) == set(values["season"].unique())
+    for season, group in values.groupby("season"):
+        v = np.sort(group["timeOnIce"].to_numpy())
+        r = got[season]
+        assert (r.rows, r.min, r.max) == (len(v), v[0], v[-1])
+        for q, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            assert q in set(v.tolist())
+            assert abs(np.sum(v <= q) / len(v) - p) <= 0.01 + 1.0 / len(v)
+        lo_fence, hi_fence = r.q1 - 1.5 * (r.q3 - r.q1), r.q3 + 1.5 * (r.q3 - r.q1)
+        assert r.lower_whisker == v[v >= lo_fence].min() and r.upper_whisker == v[v <= hi_fence].max()
+        assert r.outliers == int(np.sum((v < r.lower_whisker) | (v > r.upper_whisker)))

@@ -120,11 +120,15 @@ def upsert_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id
     touched_buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
     if not touched_buckets:
         return
-    history = spark.read.parquet(f"{state_dir}/lines").where(F.col("bucket").isin(touched_buckets))
-    history = history.join(touched.select("session_id"), "session_id", "left_semi").drop("attempt")
+    previous_paths = _current_paths(spark, state_dir, touched_buckets)
+    if _read_or_none(spark, f"{state_dir}/commits") is None:
+        # First batch of this state folder: its own lines are the whole history.
+        history = parsed
+    else:
+        history = spark.read.parquet(f"{state_dir}/lines").where(F.col("bucket").isin(touched_buckets))
+        history = history.join(touched.select("session_id"), "session_id", "left_semi").drop("attempt")
     fresh = latest_from_parsed(history.dropDuplicates(["session_id", "seq"]).drop("bucket"))
     fresh = fresh.withColumn("bucket", bucket_of("session_id", buckets))
-    previous_paths = _current_paths(spark, state_dir, touched_buckets)
     out = fresh.select(*LATEST_COLUMNS, "bucket")
     if previous_paths:
         previous = spark.read.option("basePath", f"{state_dir}/latest").parquet(*previous_paths)

@@ -79,46 +79,52 @@ def write_relationships(spark: SparkSession, base: str, name: str, edges: Sequen
     return write_snapshot(literal_table(spark, rows, schema), base, name, version)
 
 
-SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+def _value_text(col: Column, data_type: T.DataType) -> Column:
+    """Text form of a value that is equal exactly when the values are equal (``-0.0`` is ``0.0``)."""
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    return col.cast("string")
 
 
-def _sketch_input(col: Column, data_type: T.DataType) -> Column:
-    """HLL sketches take integers, text or bytes; other values enter by their text form."""
-    return col if isinstance(data_type, SKETCH_TYPES) else col.cast("string")
+def _profile_entries(df: DataFrame, table_name: str, counts: DataFrame) -> DataFrame:
+    fields = {i: f for i, f in enumerate(df.schema.fields)}
+    names = F.create_map(*[x for i, f in fields.items() for x in (F.lit(i), F.lit(f.name))])
+    types = F.create_map(*[x for i, f in fields.items() for x in (F.lit(i), F.lit(f.dataType.simpleString()))])
+    return counts.select(
+        F.lit(table_name).alias("table_name"), names[F.col("c")].alias("column_name"),
+        types[F.col("c")].alias("data_type"), F.col("row_count").cast("bigint"),
+        F.col("null_count").cast("bigint"), F.col("distinct_count").cast("bigint"))
 
 
 def column_profile(df: DataFrame, table_name: str, exact: bool = True, lg_config_k: int = 14) -> DataFrame:
     """One row per column: type, rows, NULLs and distinct non-NULL values.
 
-    All counts come from a single aggregate over the table.  ``exact=False``
-    estimates distinct values with a DataSketches HLL sketch per column
-    (``hll_sketch_agg`` with ``2**lg_config_k`` slots, about 0.8% relative
-    error at the default, exact for small counts).  Each sketch is one object
-    of at most a few kilobytes, merged across tasks, so the estimate costs the
-    same memory whatever the table's size.  NaN is not NULL.
+    Exact counts stack the table into (column, value) pairs and count them
+    with two aggregates: (column, value) first, reduced map-side so a column
+    with few values collapses before the shuffle, then per column on the
+    small result.  ``exact=False`` estimates distinct values with a
+    DataSketches HLL sketch per column (``hll_sketch_agg`` with
+    ``2**lg_config_k`` slots, about 0.8% relative error at the default, exact
+    for small counts) grouped by column over the same stacked pairs; each
+    task keeps one sketch of a few kilobytes per column and only the sketches
+    are shuffled.  NaN is not NULL.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        if exact:
-            distinct = F.count_distinct(c)
-        else:
-            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, field.dataType), lg_config_k))
-        aggs.append(distinct.alias(f"_d{i}"))
-    one_row = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.col("_rows").cast("bigint").alias("row_count"),
-            F.col(f"_n{i}").cast("bigint").alias("null_count"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
-        )
-        for i, field in enumerate(df.schema.fields)
-    ]
-    return one_row.select(F.inline(F.array(*entries)))
+    if exact:
+        entries = F.array(*[F.struct(F.lit(i).alias("c"), _value_text(F.col(f"`{f.name}`"), f.dataType).alias("v"))
+                            for i, f in enumerate(df.schema.fields)])
+        pairs = df.select(F.inline(entries)).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+        counts = pairs.groupBy("c").agg(
+            F.sum("n").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("v").alias("distinct_count"))
+        return _profile_entries(df, table_name, counts)
+    entries = F.array(*[F.struct(F.lit(i).alias("c"), _value_text(F.col(f"`{f.name}`"), f.dataType).alias("v"))
+                        for i, f in enumerate(df.schema.fields)])
+    counts = df.select(F.inline(entries)).groupBy("c").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("v").isNull()).alias("null_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("v"), lg_config_k)).alias("distinct_count"))
+    return _profile_entries(df, table_name, counts)
 
 
 def profile_metadata(df: DataFrame) -> str:

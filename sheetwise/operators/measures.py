@@ -51,7 +51,7 @@ def group_avg(df: DataFrame, dims, cols: Sequence[str]) -> DataFrame:
 def weighted(value: Column, weight: Column, how: str = "sum") -> Column:
     """SUM or AVG of ``value * weight`` over rows where both are non-NULL.
 
-    Not divided by the total weight: this is the workbooks' engagement score.
+    Not divided by the total weight: this is the engagement score of the reports.
     """
     product = value.cast("double") * weight.cast("double")
     if how == "sum":

@@ -1,7 +1,7 @@
 """Hitter and pitcher reports: quadrants, top performers, outcome shares, per-nine rates.
 
 Players are grouped by name, so namesakes add up, and rates really are
-summed across a player's rows, as the workbooks do.
+summed across a player's rows: the reports add rates row by row.
 """
 
 from __future__ import annotations

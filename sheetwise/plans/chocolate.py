@@ -2,7 +2,7 @@
 
 Input: one row per bar with ``location``, ``bean``, ``origin``,
 ``cocoa_percent`` and ``rating``.  Ratings are summed, not averaged, as the
-workbook does.
+report is defined.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ TABLES = (
 
 
 class Result:
-    """Column names and rows of a reference query."""
+    """Column names and rows of an SQL query result."""
 
     def __init__(self, columns, rows):
         self.columns = list(columns)

@@ -33,13 +33,11 @@ def positions_by_key(df: DataFrame, group: str | None, key: str, name: str) -> D
     Computed from the rank of the key: ``count of keys <= own key``.  Chunked
     ordering keeps a huge group parallel (see :mod:`sheetwise.operators.sequences`).
     """
-    from sheetwise.operators.sequences import ordered_steps
+    from sheetwise.operators.sequences import global_positions, ordered_steps
 
     if group is None:
-        tagged = df.withColumn("_all", F.lit(0))
-        out = ordered_steps(tagged, "_all", key).drop("_all", "is_first", "is_last")
-    else:
-        out = ordered_steps(df, group, key).drop("is_first", "is_last")
+        return global_positions(df, key, name)
+    out = ordered_steps(df, group, key).drop("is_first", "is_last")
     return out.withColumnRenamed("step", name)
 
 

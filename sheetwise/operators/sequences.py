@@ -192,3 +192,26 @@ def steps_to_terminal(df: DataFrame, group: str | Sequence[str], index: str, sta
         F.avg("steps_to_target").alias("mean_steps"),
         F.count("steps_to_target").cast("bigint").alias("finished"),
         F.count_if(F.col("steps_to_target").isNull()).cast("bigint").alias("unfinished"))
+
+
+def global_positions(df: DataFrame, index: str, name: str = "step", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """1-based position of each row over the whole table by a unique, non-NULL integer ``index``.
+
+    Rows are numbered inside chunks of consecutive index values; chunk
+    offsets come from prefix sums within blocks of ``chunk_size`` chunks plus
+    block offsets, so the only window over the whole table runs on one row
+    per block (rows / chunk_size**2), never on the rows or their chunks.
+    """
+    chunked = chunk_rows(df, [], index, chunk_size)
+    local = chunked.withColumn("_pos", F.row_number().over(Window.partitionBy("_chunk").orderBy(index)))
+    counts = local.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_block", F.floor(F.col("_chunk") / F.lit(chunk_size)))
+    in_block = Window.partitionBy("_block").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_in_block", F.coalesce(F.sum("_n").over(in_block), F.lit(0)))
+    blocks = counts.groupBy("_block").agg(F.sum("_n").alias("_bn"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_block_offset", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
+    offsets = counts.join(blocks, "_block", "inner").select(
+        "_chunk", (F.col("_block_offset") + F.col("_in_block")).alias("_offset"))
+    joined = join_on_groups(local, offsets, ["_chunk"], "inner")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint")).drop("_chunk", "_pos", "_offset")

@@ -54,3 +54,14 @@ def test_ordered_steps_match_brute_force(spark, events, chunk, gap):
         later = [j for j in range(i + 1, len(events)) if events[j] == "t"]
         nxt.append((i + 1, later[0] - i if later else None))
     assert to_t == nxt
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.sets(st.integers(min_value=0, max_value=200), min_size=1, max_size=40),
+       chunk=st.integers(min_value=1, max_value=4))
+def test_global_positions_match_sorted_order(spark, keys, chunk):
+    from sheetwise.operators.sequences import global_positions
+
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    got = sorted((r.k, r.step) for r in global_positions(df, "k", chunk_size=chunk).collect())
+    assert got == [(k, i + 1) for i, k in enumerate(sorted(keys))]

@@ -54,6 +54,12 @@ def related_aggregate(rel: Relationships, dims_table: str, dims: Sequence[str],
     NULL dimension instead of being lost.  The per-table results are stacked
     with one union and summed per dimension, a single small shuffle.  Sums of
     nothing become ``fill``.
+
+    Parent keys are identifiers and never NULL.  When every read of a table
+    carries the same non-NULL key filter (see
+    :func:`sheetwise.sources.tables.read_once` with ``by_key``), adaptive
+    execution reuses the table's shuffle across its lookups and its own
+    measures.
     """
     dims = list(dims)
     dim_table = rel.tables[dims_table]

@@ -101,9 +101,10 @@ SELECT player_id, avg(goals) AS avg_goals, avg(assists) AS avg_assists, CAST(sum
 
 def goals_with_plays(spark: SparkSession, root: str) -> DataFrame:
     """Each goal with its play and game, along the declared relationships; missing links stay NULL."""
-    goals = read_once(spark, root, "hockey_goals", ["strength", "gameWinningGoal"])
-    plays = read_once(spark, root, "hockey_plays", ["game_id", "period", "periodTime", "team_id_for"])
-    games = read_once(spark, root, "hockey_games", ["season"])
+    # Collapsed by their join keys, so each join finds its side already clustered.
+    goals = read_once(spark, root, "hockey_goals", ["strength", "gameWinningGoal"], by_key=True)
+    plays = read_once(spark, root, "hockey_plays", ["game_id", "period", "periodTime", "team_id_for"], by_key=True)
+    games = read_once(spark, root, "hockey_games", ["season"], by_key=True)
     with_play = goals.join(plays, "play_id", "left")
     with_game = with_play.join(games, "game_id", "left")
     return with_game.select(
@@ -123,11 +124,13 @@ FROM g LEFT JOIN p ON g.play_id = p.play_id LEFT JOIN gm ON p.game_id = gm.game_
 
 def hockey_relationships(spark: SparkSession, root: str) -> Relationships:
     """The six tables, copies collapsed, with their declared edges."""
+    # Tables looked up or reduced by their own key are collapsed by that key,
+    # so the lookups join without reshuffling them.
     tables = {
-        "hockey_games": read_once(spark, root, "hockey_games", ["season"]),
-        "hockey_plays": read_once(spark, root, "hockey_plays", ["game_id"]),
-        "hockey_goals": read_once(spark, root, "hockey_goals", []),
-        "hockey_penalties": read_once(spark, root, "hockey_penalties", ["penaltyMinutes"]),
+        "hockey_games": read_once(spark, root, "hockey_games", ["season"], by_key=True),
+        "hockey_plays": read_once(spark, root, "hockey_plays", ["game_id"], by_key=True),
+        "hockey_goals": read_once(spark, root, "hockey_goals", [], by_key=True),
+        "hockey_penalties": read_once(spark, root, "hockey_penalties", ["penaltyMinutes"], by_key=True),
         "goalie_game_stats": read_once(spark, root, "goalie_game_stats", ["saves"]),
         "skater_game_stats": read_once(spark, root, "skater_game_stats", ["goals"]),
     }
@@ -307,9 +310,9 @@ SELECT player_id, shots, save_pct, mean_shots, mean_save_pct, shots >= mean_shot
 
 def penalty_minutes_by_team(spark: SparkSession, root: str) -> DataFrame:
     """Penalties and minutes per team and season, each penalty linked to its play and game."""
-    pens = read_once(spark, root, "hockey_penalties", ["penaltyMinutes"])
-    plays = read_once(spark, root, "hockey_plays", ["game_id", "team_id_for"])
-    games = read_once(spark, root, "hockey_games", ["season"])
+    pens = read_once(spark, root, "hockey_penalties", ["penaltyMinutes"], by_key=True)
+    plays = read_once(spark, root, "hockey_plays", ["game_id", "team_id_for"], by_key=True)
+    games = read_once(spark, root, "hockey_games", ["season"], by_key=True)
     linked = pens.join(plays, "play_id", "inner").join(games, "game_id", "inner")
     return linked.groupBy("season", parse_int(F.col("team_id_for")).alias("team_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("penalties"),

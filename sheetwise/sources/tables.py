@@ -35,19 +35,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_once(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_once(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None,
+              by_key: bool = False) -> DataFrame:
     """Read a raw table with copies collapsed to one row per copy key.
 
     ``columns`` prunes the scan; copy keys are always kept.  Rows that share a
     copy key are exact copies, so grouping on all selected columns yields one
     row per key; that is a key-only hash aggregate (no per-row buffers, even
     for text columns) with a map-side step before the shuffle.
+
+    ``by_key=True`` groups by the copy key alone instead (a sort-based
+    aggregate, also reduced map-side): its output is already clustered and
+    sorted by the key, so a following sort-merge join on that key needs no
+    second shuffle of the table.  Copy keys are never NULL, and the read
+    says so with an explicit filter, so every keyed read of a table plans
+    alike (joins on the key infer the same filter) and shares one shuffle.
     """
     df = read_table(spark, root, name)
     keys = COPY_KEYS[name]
     if columns is not None:
         wanted = list(dict.fromkeys([*keys, *columns]))
         df = df.select(*wanted)
+    if by_key:
+        present = F.lit(True)
+        for k in keys:
+            present = present & F.col(k).isNotNull()
+        return df.where(present).dropDuplicates(list(keys))
     return df.dropDuplicates()
 
 

@@ -574,7 +574,7 @@ def scoring_anomalies(plays: DataFrame, games: DataFrame, z_limit: float = UNUSU
     after = F.col("next_goals_home") + F.col("next_goals_away")
     is_goal = F.col("next_event") == GOAL_EVENT
     moved = (F.col("next_goals_home") != F.col("goals_home")) | (F.col("next_goals_away") != F.col("goals_away"))
-    play_checks = F.array(
+    play_rules = F.array(
         F.when(moved & ~is_goal, F.struct(F.lit("score_without_goal").alias("reason"),
                                           F.format_string("%d-%d to %d-%d", "goals_home", "goals_away",
                                                           "next_goals_home", "next_goals_away").alias("detail"))),
@@ -586,7 +586,7 @@ def scoring_anomalies(plays: DataFrame, games: DataFrame, z_limit: float = UNUSU
                                         "next_goals_home", "next_goals_away").alias("detail"))),
     )
     play_rows = pairs.select("game_id", F.col("next_play_id").alias("play_id"), (F.col("step") + 1).alias("step"),
-                             F.explode(F.filter(play_checks, lambda c: c.isNotNull())).alias("c"))
+                             F.explode(F.filter(play_rules, lambda c: c.isNotNull())).alias("c"))
     play_rows = play_rows.select("game_id", "play_id", "step", "c.reason", "c.detail")
 
     last = stepped.where(F.col("is_last")).select("game_id", (F.col("goals_home") + F.col("goals_away")).alias("_last"))

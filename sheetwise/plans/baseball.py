@@ -12,6 +12,7 @@ from sheetwise.functions.arithmetic import choose_measure
 from sheetwise.operators.measures import guarded_ratio, measures_long, outcome_shares, ratio_of_sums, summed_rate
 from sheetwise.operators.quadrants import quadrants
 from sheetwise.operators.ranking import keep_members, top_members
+from sheetwise.session import materialize
 from sheetwise.sources.tables import read_table
 
 # Statistic choices of the top-performer report and the column each sums.
@@ -34,6 +35,9 @@ def _pitchers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _top_long(per_player: DataFrame, by: str, measures: list[str], n: int = 10) -> DataFrame:
+    # The per-player table feeds both the top-N choice and the long rows;
+    # written once, it is not re-aggregated from the raw rows per branch.
+    per_player = materialize(per_player)
     chosen = top_members(per_player.select("player_name", by), "player_name", by, n)
     kept = keep_members(per_player, chosen, "player_name")
     return measures_long(kept, ["player_name"], measures)

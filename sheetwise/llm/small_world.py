@@ -118,8 +118,9 @@ class SmallWorld:
         bad = around < 0
         bad[:, 1:] |= around[:, 1:] == around[:, :-1]
         new = np.einsum("nd,ncd->nc", queries, self.vectors[around]).astype(np.float32)
-        # Only what beats the worst kept one can be new to the beam; those few are held against it.
-        bad |= new <= near[:, -1:]
+        # Only what clearly beats the worst kept one can be new to the beam; those few are held against it.
+        # The margin is above rounding, so that two equally near vectors can't take turns for ever.
+        bad |= new <= near[:, -1:] + 1e-6
         row, col = np.nonzero(~bad)
         bad[row, col] = (ids[row] == around[row, col][:, None]).any(1)
         new[bad] = -3
@@ -131,6 +132,10 @@ class SmallWorld:
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and similarities of about the ``width`` nearest vectors of each query; -1 and -3 where there are fewer."""
         queries = queries.astype(np.float32)
+        if 8 * width >= len(self.vectors):  # such a beam meets nearly all vectors anyway
+            near = queries @ self.vectors.T
+            ids = np.argsort(-near, 1)[:, :width]
+            return ids, np.take_along_axis(near, ids, 1)
         start = np.repeat(self.entry[-1][None, :], len(queries), 0)
         for k in range(len(self.layers) - 1, 0, -1):
             start, _ = self._beam(queries, k, start, 8)

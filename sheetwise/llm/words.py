@@ -78,19 +78,24 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
 
-    def hashes(self, lower: bool = False) -> np.ndarray:
-        """One 64-bit hash for each word; ``lower`` makes A-Z equal to a-z."""
+    def hashes(self, lower: bool = False, upto: int | None = None) -> np.ndarray:
+        """One 64-bit hash for each word, or for its first ``upto`` bytes; ``lower`` makes A-Z equal to a-z."""
         table = _LOWER_CODES if lower else _BYTE_CODES
         out = np.empty(len(self.starts), np.uint64)
         for low in range(0, len(out), _BLOCK // 4):
             a, b = self.starts[low:low + _BLOCK // 4], self.ends[low:low + _BLOCK // 4]
-            out[low:low + _BLOCK // 4] = _range_hashes(table[self.data[a[0]:b[-1]]], a - a[0], b - a[0])
+            codes = table[self.data[a[0]:b[-1]]]
+            b = b if upto is None else np.minimum(b, a + upto)
+            out[low:low + _BLOCK // 4] = _range_hashes(codes, a - a[0], b - a[0])
         return out
 
 
-def find_words(offsets: np.ndarray, data: np.ndarray) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; no word spans two texts."""
-    inside = ~_SEPARATES[data]
+def find_words(offsets: np.ndarray, data: np.ndarray, separates: np.ndarray = _SEPARATES) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; no word spans two texts.
+
+    ``separates`` says of each byte whether it stands between words.
+    """
+    inside = ~separates[data]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]

@@ -112,7 +112,7 @@ def mixed_rows(mix: DataFrame) -> DataFrame:
     """The rows of a mix, repeats included, shard by shard in random order."""
     rows = mix.select("row", F.posexplode("shards").alias("time", "shard"))
     rows = rows.withColumn("order", F.xxhash64("row", "time"))
-    return rows.repartitionByRange("shard", "order").sortWithinPartitions("shard", "order").select("row.*")
+    return rows.repartition("shard").sortWithinPartitions("shard", "order").select("row.*")
 
 
 def document_mix(spark, folder: str) -> DataFrame:

@@ -7,11 +7,19 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 from pyarrow import RecordBatch
+from pyspark.sql import SparkSession
 
 # Rows in one returned batch; small, so that a task never holds a large copy.
 BATCH_ROWS = 50_000
 
 
+def short_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand at most ``rows`` rows at a time to Python from now on, as rows with several long texts fill much memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def gather(batches: Iterable[RecordBatch], columns: list[str]) -> list[np.ndarray]:
     """The columns of all batches of a task as arrays; the columns hold no nulls."""
     parts = [[b.column(c).to_numpy(zero_copy_only=False) for c in columns] for b in batches if b.num_rows]

@@ -23,13 +23,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from sheetwise.llm.arrow import batches_of, gather, runs
+from sheetwise.llm.arrow import batches_of, gather, runs, short_batches
 from sheetwise.llm.components import connected_components
 from sheetwise.llm.words import find_words, mix, sequence_hashes, text_chunks
 from sheetwise.session import materialize
 
 _CELLS = 1 << 19
 _BLOCKS = 64
+# Bits that mark the documents whose texts are needed; a document marked by chance costs time only.
+_MARKS = 1 << 24
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -179,9 +181,11 @@ def _drop_single(batches):
         yield from batches_of(entry=entry[rows], set_id=sets[rows], size=size[rows], rank=rank[rows])
 
 
-def _set_texts(batches, width):
-    """The text of each document with its set's id."""
+def _set_texts(batches, width, marks):
+    """The text of each marked document with its set's id."""
     for batch in batches:
+        place = batch.column("place").to_numpy()
+        batch = batch.filter(pa.array(marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1))
         for rows, offsets, data in text_chunks(batch):
             _, token, first = _sets(offsets, data, width)
             text = batch.column("text").slice(rows.start, rows.stop - rows.start)
@@ -225,6 +229,7 @@ def similar_documents(docs: DataFrame, text: str = "text", id_column: str = "doc
     never names a component unless it holds no other id.  Ids are integers.
     """
     missing = -2**63
+    short_batches(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(missing)).alias("id"), F.col(text).alias("text"))
     frequent = frequent_cells(docs, width)
     schema = "entry long, set_id long, size long, rank long"
@@ -264,10 +269,19 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def _linked(docs: DataFrame, listed: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs of sets that are similar, by the texts of one document for each set."""
+    """Those of the pairs of sets that are similar, by the texts of one document for each set.
+
+    A table of bits of fixed size tells which texts are needed, so that only those are shuffled.
+    """
     needed = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    chosen = listed.groupBy("set_id").agg(F.min("id").alias("id")).join(needed, "set_id").select("id").distinct()
-    texts = docs.join(chosen, "id").select("text").mapInArrow(lambda b: _set_texts(b, width), "set_id long, text string")
+    chosen = listed.groupBy("set_id").agg(F.min("id").alias("id")).join(needed, "set_id").select("id")
+    place = F.pmod(F.xxhash64("id"), F.lit(_MARKS)) + 1
+    marks = np.zeros(_MARKS, bool)
+    for row in chosen.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
+        part = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little").astype(bool)
+        marks[(row.part - 1) * len(part):row.part * len(part)] = part
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
+    texts = docs.select((place - 1).alias("place"), "text").mapInArrow(lambda b: _set_texts(b, width, shared.value), "set_id long, text string")
     texts = texts.dropDuplicates(["set_id"])
     both = pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")

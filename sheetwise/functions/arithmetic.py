@@ -62,3 +62,12 @@ def round_half_up(value: Column) -> Column:
 def truncate(value: Column) -> Column:
     """Drop the fraction toward zero, as a whole number."""
     return value.cast("bigint")
+
+
+def at_least(value: Column, mark: Column) -> Column:
+    """``value >= mark``, where a difference that rounding alone can make counts as equal.
+
+    A mean of equal values can come out a little above them, depending on how
+    the rows were partitioned; they still count as reaching it.
+    """
+    return value >= mark - F.lit(1e-12) * F.abs(mark)

@@ -4,18 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from sheetwise.session import materialize
 
-# Above this many transient states the chain is solved by distributed
-# iteration instead of one dense solve; below it the matrix is at most
-# DENSE_STATE_LIMIT**2 doubles (32 MB), a proven bound for one task.
-DENSE_STATE_LIMIT = 2000
-
-
 def transition_shares(transitions: DataFrame, src: str = "src", dst: str = "dst",
                       weight: str | None = None) -> DataFrame:
     """Scale each source state's outgoing weights (or counts) to sum to 1.
@@ -31,125 +23,61 @@ def transition_shares(transitions: DataFrame, src: str = "src", dst: str = "dst"
     return counts.withColumn("share", F.col("transitions") / total)
 
 
-def _solve_dense(pdf: pd.DataFrame, absorbing: Sequence) -> pd.DataFrame:
-    """Exact solution of (I - Q) t = 1 for one small chain held in pandas."""
-    sources = list(dict.fromkeys(pdf["src"].tolist()))
-    absorbing_set = set(absorbing)
-    transient = [s for s in sources if s not in absorbing_set]
-    index = {s: i for i, s in enumerate(transient)}
-    n = len(transient)
-    q = np.zeros((n, n))
-    exits = np.zeros(n)
-    for s, d, share in zip(pdf["src"], pdf["dst"], pdf["share"]):
-        if s not in index:
-            continue
-        if d in index:
-            q[index[s], index[d]] += share
-        else:
-            exits[index[s]] += share
-    # States that can reach an absorbing state (backward reachability).
-    reach = exits > 0
-    changed = True
-    while changed:
-        new = reach | ((q > 0) & reach[None, :]).any(axis=1)
-        changed = bool((new != reach).any())
-        reach = new
-    # Absorption is certain only if no successor path leads to a trapped state.
-    trapped = ~reach
-    doomed = trapped.copy()
-    changed = True
-    while changed:
-        new = doomed | ((q > 0) & doomed[None, :]).any(axis=1)
-        changed = bool((new != doomed).any())
-        doomed = new
-    good = np.where(~doomed)[0]
-    result = np.full(n, np.nan)
-    if len(good):
-        sub = np.eye(len(good)) - q[np.ix_(good, good)]
-        result[good] = np.linalg.solve(sub, np.ones(len(good)))
-    values = [None if np.isnan(v) else float(v) for v in result]
-    return pd.DataFrame({"state": transient, "expected_steps": values})
-
-
-def expected_steps_to_absorption(shares: DataFrame, terminals: Sequence[str], src: str = "src",
-                                 dst: str = "dst", share: str = "share",
-                                 dense_limit: int = DENSE_STATE_LIMIT,
-                                 tolerance: float = 1e-13, max_rounds: int = 1000000) -> DataFrame:
-    """Expected steps from each transient state until absorption.
-
-    Absorbing states are ``terminals`` and every state with no outgoing
-    transition.  ``t(s) = 1 + sum_d Q(s, d) t(d)`` over transient ``d``; a
-    state from which absorption is not certain gets NULL.  Small chains (the
-    number of transient states is counted first) are solved exactly in one
-    task; larger ones by distributed fixed-point iteration.
-    """
-    # The shares table has one row per state pair; it is written once so the
-    # size check and the solve do not both recompute it from the raw log.
-    edges = materialize(shares.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(share).alias("share")))
-    term = F.col("src").isin(list(terminals))
-    transient_count = edges.where(~term | F.col("src").isNull()).select("src").distinct().count()
-    if transient_count <= dense_limit:
-        return _dense_plan(edges, terminals)
-    return _iterative_plan(edges, terminals, tolerance, max_rounds)
+def _state_key(name: str):
+    # A NULL state is a state like any other, so it gets a key that joins by equality.
+    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("-"))
 
 
-def _dense_plan(edges: DataFrame, terminals: Sequence[str]) -> DataFrame:
-    terminals = list(terminals)
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.astype(object).where(pdf.notna(), None)
-        pdf["share"] = pdf["share"].astype(float)
-        return _solve_dense(pdf, terminals)
-
-    one_chain = edges.withColumn("_chain", F.lit(0))
-    return one_chain.groupBy("_chain").applyInPandas(
-        lambda pdf: solve(pdf.drop(columns=["_chain"])), "state string, expected_steps double")
-
-
-def _grow(seed: DataFrame, edges_sd: DataFrame) -> DataFrame:
-    """All states that can step into ``seed`` (backward closure), checkpointed each round."""
-    current = seed.checkpoint()
+def _grow(seed: DataFrame, steps: DataFrame) -> DataFrame:
+    """All states from which some path of ``steps`` leads into ``seed``, checkpointed each round."""
+    current = materialize(seed)
     size = current.count()
     while True:
-        preds = edges_sd.join(current.withColumnRenamed("s", "d"), "d", "left_semi").select("s")
-        grown = current.union(preds).distinct().checkpoint()
+        before = steps.join(current.withColumnRenamed("s", "d"), "d", "left_semi").select("s")
+        grown = materialize(current.union(before).distinct())
         new_size = grown.count()
         if new_size == size:
             return grown
         current, size = grown, new_size
 
 
-def _iterative_plan(edges: DataFrame, terminals: Sequence[str], tolerance: float, max_rounds: int,
-                    check_every: int = 10) -> DataFrame:
-    """Fixed-point iteration ``t <- 1 + Q t`` as joins, for chains too large for one task.
+def expected_steps_to_absorption(shares: DataFrame, terminals: Sequence[str], src: str = "src",
+                                 dst: str = "dst", share: str = "share",
+                                 tolerance: float = 1e-13, max_rounds: int = 60) -> DataFrame:
+    """Expected steps from each transient state until absorption.
+
+    Absorbing states are ``terminals`` and every state with no outgoing
+    transition; NULL is a state of its own.  ``t(s) = 1 + sum_d Q(s, d) t(d)``
+    over transient ``d``; a state from which absorption is not certain gets NULL.
 
-    Trapped states (no path to absorption) and states that can fall into them
-    are found first by backward closure and get NULL; the iteration runs on
-    the rest, where it converges.  Lineage is cut with checkpoints.
+    The sum ``1 + Q 1 + Q^2 1 + ...`` is doubled in length each round by
+    squaring the table of shares, which has one row per pair of states however
+    long the log is.  So 60 rounds reach about 10^18 steps; a chain that has
+    not converged by then raises an error.
     """
-    terminals = list(terminals)
-    sd = edges.select(F.col("src").alias("s"), F.col("dst").alias("d"), "share")
-    transient = sd.where(~F.col("s").isin(terminals)).select("s").distinct().checkpoint()
-    inner = sd.join(transient, "s", "left_semi").join(transient.withColumnRenamed("s", "d"), "d", "left_semi")
-    exits = (sd.join(transient, "s", "left_semi")
-             .join(transient.withColumnRenamed("s", "d"), "d", "left_anti").select("s").distinct())
-    reach = _grow(exits, inner)
-    trapped = transient.join(reach, "s", "left_anti")
-    doomed = _grow(trapped, inner)
-    good = transient.join(doomed, "s", "left_anti").checkpoint()
-    q_good = inner.join(good, "s", "left_semi").checkpoint()
-    t = good.withColumn("t", F.lit(0.0))
-    for round_no in range(1, max_rounds + 1):
-        contrib = q_good.join(t.withColumnRenamed("s", "d"), "d", "inner").groupBy("s").agg(
-            F.sum(F.col("share") * F.col("t")).alias("_qt"))
-        nxt = good.join(contrib, "s", "left").select("s", (F.lit(1.0) + F.coalesce("_qt", F.lit(0.0))).alias("t"))
-        if round_no % check_every == 0:
-            nxt = nxt.checkpoint()
-            delta = nxt.join(t.withColumnRenamed("t", "_old"), "s").agg(
-                F.max(F.abs(F.col("t") - F.col("_old")) / F.greatest(F.col("t"), F.lit(1.0)))).first()[0]
-            t = nxt
-            if delta is None or delta < tolerance:
-                break
-        else:
-            t = nxt
-    return transient.join(t, "s", "left").select(F.col("s").alias("state"), F.col("t").alias("expected_steps"))
+    edges = materialize(shares.select(F.col(src).alias("state"), _state_key(src).alias("s"),
+                                      _state_key(dst).alias("d"), F.col(share).alias("share")))
+    states = edges.where(~F.col("state").isin(list(terminals)) | F.col("state").isNull())
+    states = materialize(states.groupBy("s").agg(F.first("state").alias("state")))
+    own = states.select("s")
+    outgoing = edges.join(own, "s", "left_semi").select("s", "d", "share")
+    inner = materialize(outgoing.join(own.withColumnRenamed("s", "d"), "d", "left_semi").select("s", "d", "share"))
+    exits = outgoing.join(own.withColumnRenamed("s", "d"), "d", "left_anti").select("s").distinct()
+    trapped = own.join(_grow(exits, inner), "s", "left_anti")
+    good = materialize(own.join(_grow(trapped, inner), "s", "left_anti"))
+
+    steps = good.withColumn("t", F.lit(1.0))
+    power = materialize(inner.join(good, "s", "left_semi"))
+    for _ in range(max_rounds):
+        ahead = power.join(steps.withColumnRenamed("s", "d"), "d").groupBy("s").agg(F.sum(F.col("share") * F.col("t")).alias("more"))
+        steps = materialize(steps.join(ahead, "s", "left").select(
+            "s", (F.col("t") + F.coalesce("more", F.lit(0.0))).alias("t"),
+            (F.coalesce("more", F.lit(0.0)) / F.col("t")).alias("gain")))
+        gain = steps.agg(F.max("gain")).first()[0]
+        steps = steps.drop("gain")
+        if gain is None or gain < tolerance:
+            return states.join(steps, "s", "left").select("state", F.col("t").alias("expected_steps"))
+        after = power.select(F.col("s").alias("d"), F.col("d").alias("to"), F.col("share").alias("then"))
+        power = materialize(power.join(after, "d").groupBy("s", F.col("to").alias("d")).agg(
+            F.sum(F.col("share") * F.col("then")).alias("share")))
+    raise RuntimeError(f"expected steps have not converged after {max_rounds} rounds")

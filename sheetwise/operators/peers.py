@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from sheetwise.functions.arithmetic import safe_ratio
+from sheetwise.functions.arithmetic import at_least, safe_ratio
 
 
 def peer_comparison(members: DataFrame, member: str, group: str, value: str) -> DataFrame:
@@ -23,7 +23,7 @@ def peer_comparison(members: DataFrame, member: str, group: str, value: str) ->
     peer_mean = safe_ratio(F.col("_sum") - F.col(value), F.col("_n") - 1)
     labelled = joined.withColumn("peer_mean", peer_mean)
     label = F.when(F.col("peer_mean").isNotNull(),
-                   F.when(F.col(value) >= F.col("peer_mean"), F.lit("high")).otherwise(F.lit("low")))
+                   F.when(at_least(F.col(value), F.col("peer_mean")), F.lit("high")).otherwise(F.lit("low")))
     return labelled.withColumn("label", label).select(member, group, F.col(value).cast("double").alias(value),
                                                       "peer_mean", "label")
 

@@ -255,3 +255,22 @@ PITCHERS_POWER_CONTROL_SQL = quadrant_sql(
     ["player_name", "bb_per_9", "k_per_9", "era", "starts"])
 
 
+def hitters_namesakes(spark: SparkSession, root: str) -> DataFrame:
+    """Names that several career rows carry, with the rows and the different careers among them.
+
+    Reports grouped by name add such rows up.  Two careers or more are true
+    namesakes; a single one was delivered repeatedly.
+    """
+    rows = read_table(spark, root, "hitting_stats")
+    careers = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    names = careers.groupBy("player_name").agg(
+        F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("careers"))
+    return names.where("rows > 1")
+
+
+HITTERS_NAMESAKES_SQL = """
+WITH c AS (SELECT player_name, count(*) AS n FROM hitting_stats GROUP BY ALL),
+     d AS (SELECT player_name, count(*) AS careers FROM (SELECT DISTINCT * FROM hitting_stats) GROUP BY 1)
+SELECT c.player_name, CAST(c.n AS BIGINT) AS rows, CAST(d.careers AS BIGINT) AS careers
+FROM c JOIN d ON c.player_name IS NOT DISTINCT FROM d.player_name WHERE c.n > 1
+"""

@@ -630,3 +630,53 @@ SELECT season, team_id, CAST(count(*) AS BIGINT) AS games,
        CASE WHEN count(*) < 2 OR var_pop(x) = 0 THEN NULL ELSE regr_slope(d, x) END AS slope
 FROM x GROUP BY season, team_id
 """
+
+
+def goalie_decision_members(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct goalie decisions, byte for byte, with the appearances behind each."""
+    goalies = read_once(spark, root, "goalie_game_stats", ["decision"])
+    return goalies.groupBy("decision").agg(F.count(F.lit(1)).cast("bigint").alias("appearances"))
+
+
+GOALIE_DECISIONS_SQL = """
+SELECT decision, CAST(count(*) AS BIGINT) AS appearances
+FROM (SELECT DISTINCT game_id, player_id, decision FROM goalie_game_stats) GROUP BY 1
+"""
+
+
+def skater_toi_box(spark: SparkSession, root: str) -> DataFrame:
+    """Exact box summary of skater time on ice per season.
+
+    Times are whole seconds of one game, so the exact quartiles come from the
+    count of each time and hold a few thousand numbers per season.
+    """
+    skaters = read_once(spark, root, "skater_game_stats", ["timeOnIce"])
+    games = read_once(spark, root, "hockey_games", ["season"])
+    times = skaters.join(games, "game_id").groupBy("season", "timeOnIce").agg(F.count(F.lit(1)).alias("n"))
+    quarters = F.percentile(F.col("timeOnIce"), [0.25, 0.5, 0.75], F.col("n"))
+    box = times.groupBy("season").agg(
+        F.sum(F.when(F.col("timeOnIce").isNotNull(), F.col("n"))).alias("rows"), F.min("timeOnIce").alias("min"),
+        F.max("timeOnIce").alias("max"), quarters.alias("q"),
+        F.collect_list(F.struct("timeOnIce", "n")).alias("times"))
+    low = F.col("q")[0] - 1.5 * (F.col("q")[2] - F.col("q")[0])
+    high = F.col("q")[2] + 1.5 * (F.col("q")[2] - F.col("q")[0])
+    values = F.transform("times", lambda x: x["timeOnIce"].cast("double"))
+    beyond = F.filter("times", lambda x: (x["timeOnIce"] < low) | (x["timeOnIce"] > high))
+    return box.select(
+        "season", "rows", "min", "max", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+        F.array_min(F.filter(values, lambda x: x >= low)).alias("lower_whisker"),
+        F.array_max(F.filter(values, lambda x: x <= high)).alias("upper_whisker"),
+        F.aggregate(beyond, F.lit(0).cast("bigint"), lambda total, x: total + x["n"]).alias("outliers"))
+
+
+SKATER_TOI_BOX_SQL = """
+WITH a AS (SELECT g.season, CAST(s.timeOnIce AS DOUBLE) AS v
+           FROM (SELECT DISTINCT game_id, player_id, timeOnIce FROM skater_game_stats) s
+           JOIN (SELECT DISTINCT game_id, season FROM hockey_games) g USING (game_id)),
+     q AS (SELECT season, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM a GROUP BY 1),
+     f AS (SELECT a.*, q.q1, q.median, q.q3, q.q1 - 1.5 * (q.q3 - q.q1) AS low, q.q3 + 1.5 * (q.q3 - q.q1) AS high FROM a JOIN q USING (season))
+SELECT season, CAST(count(v) AS BIGINT) AS rows, CAST(min(v) AS BIGINT) AS min, CAST(max(v) AS BIGINT) AS max, any_value(q1) AS q1,
+       any_value(median) AS median, any_value(q3) AS q3, min(v) FILTER (v >= low) AS lower_whisker,
+       max(v) FILTER (v <= high) AS upper_whisker, CAST(count(*) FILTER (v < low OR v > high) AS BIGINT) AS outliers
+FROM f GROUP BY season
+"""

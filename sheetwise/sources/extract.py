@@ -46,7 +46,8 @@ def rename_fields(df: DataFrame, retype: Mapping[str, Column] | None = None) ->
 
 def new_version() -> str:
     """A sortable, unique version label for one snapshot write."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}-" + uuid.uuid4().hex[:8]
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"{rest:09d}-" + uuid.uuid4().hex[:8]
 
 
 def write_snapshot(df: DataFrame, base: str, name: str, version: str | None = None) -> DataFrame:
@@ -87,13 +88,13 @@ def _value_text(col: Column, data_type: T.DataType) -> Column:
 
 
 def _profile_entries(df: DataFrame, table_name: str, counts: DataFrame) -> DataFrame:
-    fields = {i: f for i, f in enumerate(df.schema.fields)}
-    names = F.create_map(*[x for i, f in fields.items() for x in (F.lit(i), F.lit(f.name))])
-    types = F.create_map(*[x for i, f in fields.items() for x in (F.lit(i), F.lit(f.dataType.simpleString()))])
-    return counts.select(
-        F.lit(table_name).alias("table_name"), names[F.col("c")].alias("column_name"),
-        types[F.col("c")].alias("data_type"), F.col("row_count").cast("bigint"),
-        F.col("null_count").cast("bigint"), F.col("distinct_count").cast("bigint"))
+    """One row per column of ``df``, with zeros where an empty table gave no counts."""
+    from sheetwise.session import literal_table
+
+    listed = literal_table(df.sparkSession, [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
+                           "c int, column_name string, data_type string")
+    found = [F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in ("row_count", "null_count", "distinct_count")]
+    return listed.join(counts, "c", "left").select(F.lit(table_name).alias("table_name"), "column_name", "data_type", *found)
 
 
 def column_profile(df: DataFrame, table_name: str, exact: bool = True, lg_config_k: int = 14) -> DataFrame:

@@ -5,7 +5,11 @@ from pyspark.sql import Row, functions as F
 
 from sheetwise.functions import (capped_ratio, coerce_number, coerce_types, derive, format_measure, is_terminator,
                                  parse_int, quoted_csv_fields, rescale, snake_case)
+from sheetwise.functions.numbers import parse_double
+from sheetwise.operators.peers import peer_comparison
+from sheetwise.operators.quadrants import quadrants
 from sheetwise.sources.csv import csv_collection, csv_scan
+from sheetwise.sources.extract import column_profile
 
 
 @pytest.mark.parametrize("raw,expected", [
@@ -21,7 +25,7 @@ def test_snake_case(raw, expected):
 def test_number_coercion(spark):
     df = spark.createDataFrame([(" 1,234 ",), ("12%",), ("NA",), ("",), (None,), ("-63.0",), ("12.5",)], "t string")
     got = [tuple(r) for r in df.select(coerce_number(F.col("t")), parse_int(F.col("t"))).collect()]
-    assert got == [(1234.0, 1234), (12.0, 12), (None, None), (None, None), (None, None), (-63.0, None), (12.5, None)]
+    assert got == [(1234.0, 1234), (12.0, 12), (None, None), (None, None), (None, None), (-63.0, -63), (12.5, None)]
 
 
 def test_capped_ratio_and_rescale(spark):
@@ -72,3 +76,36 @@ def test_coerce_types_retypes_booleans_and_text(spark):
     out = coerce_types(df, {"flag": "bigint", "n": "bigint", "x": "double", "b": "boolean"})
     assert [tuple(r) for r in out.collect()] == [(1, 7, 15.0, True), (None, None, 2.0, None)]
     assert dict(out.dtypes) == {"flag": "bigint", "n": "bigint", "x": "double", "b": "boolean"}
+
+
+def test_numbers_follow_their_written_form(spark):
+    df = spark.createDataFrame([("NaN",), ("12d",), ("12.0",), ("12.5",), ("5%",), ("-1,200.5",), ("1e3",), ("",), (None,)], "t string")
+    t = F.col("t")
+    got = [tuple(r) for r in df.select(coerce_number(t), parse_double(t), parse_int(t)).collect()]
+    assert got == [(None, None, None), (None, None, None), (12.0, 12.0, 12), (12.5, 12.5, None), (5.0, None, 5),
+                   (-1200.5, -1200.5, None), (1000.0, 1000.0, None), (None, None, None), (None, None, None)]
+
+
+def test_quoted_fields_keep_their_places(spark):
+    df = spark.createDataFrame([(',ABC,"1,5",',), ('"a ""b""",c',), ("",)], "line string")
+    assert [r[0] for r in df.select(quoted_csv_fields(F.col("line"))).collect()] == [["", "ABC", "1,5", ""], ['a "b"', "c"], [""]]
+
+
+def test_equal_members_are_all_high(spark):
+    rows = [(i, g, 0.1, n) for g, n in (("a", 3), ("b", 7)) for i in range(n)]
+    df = spark.createDataFrame(rows, "m int, g string, v double, n int")
+    for parts in (1, 2, 5):
+        spread = df.repartition(parts)
+        assert {r.label for r in peer_comparison(spread, "m", "g", "v").collect()} == {"high"}
+        for pane in ((), ("g",)):
+            got = quadrants(spread, {"v": ("mean_v", "high_v")}, pane=pane)
+            assert {r.high_v for r in got.collect()} == {True}
+    panes = quadrants(df, {"n": ("mean_n", "high_n")}, pane=["g"]).select("g", "mean_n").distinct().collect()
+    assert sorted(map(tuple, panes)) == [("a", 3.0), ("b", 7.0)]
+
+
+def test_profile_of_an_empty_table_lists_its_columns(spark):
+    none = spark.createDataFrame([], "a int, b string")
+    for exact in (True, False):
+        got = sorted(tuple(r) for r in column_profile(none, "t", exact=exact).collect())
+        assert got == [("t", "a", "int", 0, 0, 0), ("t", "b", "string", 0, 0, 0)]

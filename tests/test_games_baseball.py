@@ -15,6 +15,7 @@ CASES = [
     (baseball.hitters_top_performers, baseball.HITTERS_TOP_PERFORMERS_SQL, ["player_name"]),
     (baseball.hitters_top_strikeouts, baseball.HITTERS_TOP_STRIKEOUTS_SQL, ["player_name", "measure"]),
     (baseball.hitters_batting_average, baseball.HITTERS_BATTING_AVERAGE_SQL, ["player_name"]),
+    (baseball.hitters_namesakes, baseball.HITTERS_NAMESAKES_SQL, ["player_name"]),
     (baseball.pitchers_quadrant, baseball.PITCHERS_QUADRANT_SQL, ["player_name"]),
     (baseball.pitchers_durability, baseball.PITCHERS_DURABILITY_SQL, ["player_name"]),
     (baseball.pitchers_profile, baseball.PITCHERS_PROFILE_SQL, ["player_name", "measure"]),

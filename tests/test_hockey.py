@@ -21,6 +21,8 @@ CASES = [
     (hockey.goalie_workload_quadrant, hockey.GOALIE_WORKLOAD_SQL, ["player_id"]),
     (hockey.penalty_minutes_by_team, hockey.PENALTY_MINUTES_BY_TEAM_SQL, ["season", "team_id"]),
     (hockey.goalie_save_ratio_capped, hockey.GOALIE_SAVE_RATIO_SQL, ["game_id", "player_id"]),
+    (hockey.goalie_decision_members, hockey.GOALIE_DECISIONS_SQL, ["decision"]),
+    (hockey.skater_toi_box, hockey.SKATER_TOI_BOX_SQL, ["season"]),
     (hockey.penalty_severity_members, hockey.SEVERITY_MEMBERS_SQL, ["severity"]),
     (hockey.plays_coerced, hockey.PLAYS_COERCED_SQL, ["play_id"]),
     (hockey.game_lead_changes, hockey.LEAD_CHANGES_SQL, ["game_id"]),
@@ -86,14 +88,13 @@ def _brute_force_steps(shares, absorbing):
     return dict(zip(states, t))
 
 
-@pytest.mark.parametrize("dense_limit", [2000, 0])
-def test_expected_steps_dense_and_iterative(spark, dense_limit):
+def test_expected_steps_match_the_dense_solution(spark):
     edges = [("a", "a", 1), ("a", "b", 1), ("b", "a", 2), ("b", "goal", 1), ("b", "end", 1),
              ("c", "c", 1), ("d", "c", 1), ("d", "goal", 1)]
     df = spark.createDataFrame(edges, "src string, dst string, w bigint")
     shares = transition_shares(df, "src", "dst", "w")
     got = {r.state: r.expected_steps for r in
-           expected_steps_to_absorption(shares, ["goal"], dense_limit=dense_limit, tolerance=1e-9).collect()}
+           expected_steps_to_absorption(shares, ["goal"]).collect()}
     expected = _brute_force_steps([(r.src, r.dst, r.share) for r in shares.collect() if r.src in ("a", "b")],
                                   ["goal", "end"])
     assert got["a"] == pytest.approx(expected["a"], rel=1e-6)
@@ -103,6 +104,15 @@ def test_expected_steps_dense_and_iterative(spark, dense_limit):
     assert set(got) == {"a", "b", "c", "d"}
 
 
+def test_null_is_a_state_on_the_way_to_absorption(spark):
+    shares = spark.createDataFrame([("a", None, 0.5), ("a", "Goal", 0.5), (None, "a", 0.5), (None, "Goal", 0.5)],
+                                   "src string, dst string, share double")
+    got = {r.state: r.expected_steps for r in expected_steps_to_absorption(shares, ["Goal"]).collect()}
+    assert got == {"a": pytest.approx(2.0), None: pytest.approx(2.0)}
+    with pytest.raises(RuntimeError):
+        expected_steps_to_absorption(shares, ["Goal"], max_rounds=1)
+
+
 def test_expected_plays_matches_dense_solution(spark):
     root = f"{data_root()}/sf0.01"
     shares = [(r.src_event, r.dst_event, r.share) for r in hockey.play_transition_shares(spark, root).collect()]

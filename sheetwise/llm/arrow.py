@@ -32,7 +32,7 @@ def batches_of(**columns):
     """Record batches of equally long arrays, cut to a bounded size."""
     size = len(next(iter(columns.values())))
     for low in range(0, size, BATCH_ROWS):
-        yield pa.RecordBatch.from_arrays([pa.array(v[low:low + BATCH_ROWS]) for v in columns.values()], list(columns))
+        yield pa.RecordBatch.from_arrays([v[low:low + BATCH_ROWS] if isinstance(v, pa.Array) else pa.array(v[low:low + BATCH_ROWS]) for v in columns.values()], list(columns))
 
 
 def runs(*keys: np.ndarray) -> np.ndarray:

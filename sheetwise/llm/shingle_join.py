@@ -32,6 +32,8 @@ _CELLS = 1 << 19
 _BLOCKS = 64
 # Bits that mark the documents whose texts are needed; a document marked by chance costs time only.
 _MARKS = 1 << 24
+# Classes in which the shingles of a set are counted, to bound how many two sets can share.
+_CLASSES = 128
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -134,6 +136,21 @@ def _pairs_of_classes(token, need, size, percent):
     return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
 
 
+def _profiles(text, token, texts):
+    """For each text the number of its shingles in each class, as bytes of 32-bit numbers."""
+    kind = text * _CLASSES + (mix(token) & np.uint64(_CLASSES - 1)).astype(np.int64)
+    return [row.tobytes() for row in np.bincount(kind, minlength=texts * _CLASSES).astype(np.int32).reshape(texts, -1)]
+
+
+def _can_link(batches, percent):
+    """Pairs that may share enough shingles: no more in a class than the set with fewer of them has there."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, _CLASSES).astype(np.int64) for c in ("profile_a", "profile_b"))
+        shared = np.minimum(a, b).sum(1)
+        keep = shared * (100 + percent) >= (a.sum(1) + b.sum(1)) * percent
+        yield from batches_of(a=batch.column("a").to_numpy()[keep], b=batch.column("b").to_numpy()[keep])
+
+
 def _index(batches, width, percent, frequent):
     """A row for each document, and index rows for each distinct set of the task."""
     seen: set[int] = set()
@@ -144,7 +161,8 @@ def _index(batches, width, percent, frequent):
             token = key & np.uint64(2**63 - 1)
             often = key >> np.uint64(63) > 0
             sets, size = _set_ids(token, first), np.diff(first)
-            yield from batches_of(spread=ids[rows], entry=ids[rows], set_id=sets, size=size, rank=np.full(len(size), -1))
+            yield from batches_of(spread=ids[rows], entry=ids[rows], set_id=sets, size=size, rank=np.full(len(size), -1),
+                                  profile=pa.array(_profiles(text, token, len(size)), pa.binary()))
             new = np.zeros(len(size), bool)
             for i, s in enumerate(sets.tolist()):
                 if s and s not in seen:
@@ -154,7 +172,8 @@ def _index(batches, width, percent, frequent):
             rank = np.arange(len(text)) - first[text]
             pick = new[text] & ~often & (rank < prefix[text])
             entry = token[pick].view(np.int64)
-            yield from batches_of(spread=entry, entry=entry, set_id=sets[text[pick]], size=size[text[pick]], rank=rank[pick])
+            yield from batches_of(spread=entry, entry=entry, set_id=sets[text[pick]], size=size[text[pick]], rank=rank[pick],
+                                  profile=pa.nulls(len(entry), pa.binary()))
             rare = np.concatenate([[0], np.cumsum(~often)])
             rare = rare[first[1:]] - rare[first[:-1]]
             parts = []
@@ -164,21 +183,29 @@ def _index(batches, width, percent, frequent):
             if parts:
                 entry, i = (np.concatenate(x) for x in zip(*parts))
                 spread = mix(entry + sets[i].view(np.uint64)).view(np.int64)
-                yield from batches_of(spread=spread, entry=entry.view(np.int64) | np.int64(-2**63), set_id=sets[i], size=size[i], rank=rare[i])
+                yield from batches_of(spread=spread, entry=entry.view(np.int64) | np.int64(-2**63), set_id=sets[i], size=size[i], rank=rare[i],
+                                      profile=pa.nulls(len(entry), pa.binary()))
 
 
 def _drop_single(batches):
     """Index rows without rare shingles that one set alone holds."""
-    entry, sets, size, rank = gather(batches, ["entry", "set_id", "size", "rank"])
-    free = (rank < 0) | (entry < 0)
-    yield from batches_of(entry=entry[free], set_id=sets[free], size=size[free], rank=rank[free])
+    names = ["entry", "set_id", "size", "rank"]
+    parts = []
+    for batch in batches:
+        listed = batch.column("rank").to_numpy() < 0
+        yield batch.select([*names, "profile"]).filter(pa.array(listed))
+        parts.append(batch.select(names).filter(pa.array(~listed)))
+    entry, sets, size, rank = gather(parts, names)
+    none = lambda rows: pa.nulls(rows, pa.binary())
+    free = entry < 0
+    yield from batches_of(entry=entry[free], set_id=sets[free], size=size[free], rank=rank[free], profile=none(free.sum()))
     rows = np.flatnonzero(~free)
     rows = rows[np.lexsort((sets[rows], entry[rows]))]
     rows = rows[runs(entry[rows], sets[rows])[:-1]]
     if len(rows):
         count = np.diff(runs(entry[rows]))
         rows = rows[np.repeat(count > 1, count)]
-        yield from batches_of(entry=entry[rows], set_id=sets[rows], size=size[rows], rank=rank[rows])
+        yield from batches_of(entry=entry[rows], set_id=sets[rows], size=size[rows], rank=rank[rows], profile=none(len(rows)))
 
 
 def _set_texts(batches, width, marks):
@@ -232,11 +259,11 @@ def similar_documents(docs: DataFrame, text: str = "text", id_column: str = "doc
     short_batches(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(missing)).alias("id"), F.col(text).alias("text"))
     frequent = frequent_cells(docs, width)
-    schema = "entry long, set_id long, size long, rank long"
+    schema = "entry long, set_id long, size long, rank long, profile binary"
     rows = docs.mapInArrow(lambda b: _index(b, width, percent, frequent), "spread long, " + schema)
     rows = materialize(rows.repartition("spread").mapInArrow(_drop_single, schema))
-    listed = rows.where("rank < 0").select(F.col("entry").alias("id"), "set_id", F.col("size").alias("n_shingles"))
-    index = rows.where("rank >= 0")
+    listed = rows.where("rank < 0").select(F.col("entry").alias("id"), "set_id", F.col("size").alias("n_shingles"), "profile")
+    index = rows.where("rank >= 0").drop("profile")
 
     centre = index.groupBy("entry").agg(F.min(F.struct("rank", "set_id", "size")).alias("c"), F.max("set_id").alias("most"), F.min("set_id").alias("least"))
     centre = centre.where("most != least").select("entry", "c.*")
@@ -271,8 +298,13 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 def _linked(docs: DataFrame, listed: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs of sets that are similar, by the texts of one document for each set.
 
-    A table of bits of fixed size tells which texts are needed, so that only those are shuffled.
+    Pairs that can't share enough go first, by counts in a few classes.  A table of bits of fixed size
+    tells which texts are needed for the others, so that only those are shuffled.
     """
+    profiles = listed.groupBy("set_id").agg(F.first("profile").alias("profile"))
+    both = pairs.join(profiles.select(F.col("set_id").alias("a"), F.col("profile").alias("profile_a")), "a")
+    both = both.join(profiles.select(F.col("set_id").alias("b"), F.col("profile").alias("profile_b")), "b")
+    pairs = materialize(both.mapInArrow(lambda x: _can_link(x, percent), "a long, b long"))
     needed = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     chosen = listed.groupBy("set_id").agg(F.min("id").alias("id")).join(needed, "set_id").select("id")
     place = F.pmod(F.xxhash64("id"), F.lit(_MARKS)) + 1

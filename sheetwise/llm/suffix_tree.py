@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sheetwise.llm.arrow import batches_of
+from sheetwise.llm.arrow import batches_of, short_batches
 from sheetwise.llm.words import find_words, text_chunks
 from sheetwise.session import materialize
 
@@ -238,6 +238,7 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", id_column: s
     ``train_tokens``, ``base_score`` (log10 probability by word counts plus one) and ``score`` (log10 probability by the tree).  A null text is
     empty and has an end only.  The counts of the ``common`` most frequent words go to every task, and all others are joined.
     """
+    short_batches(docs.sparkSession)
     rows = docs.select(F.xxhash64(F.col(id_column), F.col(text)).alias("text_key"), F.col(text).alias("text"), F.struct("*").alias("row"))
     counts = docs.where(train).select(F.col(text).alias("text")).mapInArrow(_counts, "kind int, key long, times long")
     counts = materialize(counts.groupBy("kind", "key").agg(F.sum("times").alias("times")))

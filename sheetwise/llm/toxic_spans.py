@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from sheetwise.llm.arrow import short_batches
 from sheetwise.llm.words import find_words, text_chunks
 
 _BITS = 18
@@ -194,6 +195,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text: str = "
 def score_toxicity(docs: DataFrame, model: ToxicModel, text: str = "text") -> DataFrame:
     """Score whole texts: ``row`` (the input columns as a struct), ``score`` from 0 to 1, and ``spans``, the toxic
     words with their UTF-8 byte offsets and probability.  Null and empty texts get the score of a text without toxic words."""
+    short_batches(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     schema = "row " + rows.schema["row"].dataType.simpleString() + ", score double, spans array<struct<start:long,end:long,chance:double>>"
     return rows.mapInArrow(lambda b: _score(b, model), schema)

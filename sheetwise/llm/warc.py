@@ -16,6 +16,8 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from sheetwise.llm.arrow import short_batches
+
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|title|pre|blockquote)\b[^<>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
@@ -103,6 +105,7 @@ def derive_records(responses: DataFrame, response: str = "response") -> DataFram
     ``record``, the record's text as it stands in a file.  Ids depend on the source's id alone, so a repeated run
     gives the same records.  Rows that are null, empty or no response records give nothing; an empty page gives an empty conversion.
     """
+    short_batches(responses.sparkSession)
     others = [F.col(c) for c in responses.columns if c != response]
     rows = responses.select(F.struct(*others).alias("row") if others else F.struct(F.lit(None).cast("int").alias("none")).alias("row"), F.col(response).alias("response"))
     schema = "row " + rows.schema["row"].dataType.simpleString() + "".join(f", {c} string" for c in _COLUMNS)

@@ -42,12 +42,13 @@ def relate(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], how
 
 
 def related_aggregate(rel: Relationships, dims_table: str, dims: Sequence[str],
-                      measures: Mapping[str, tuple[str, Column]], fill: object = 0) -> DataFrame:
+                      measures: Mapping[str, tuple[str, str, str | Column]], fill: object = 0) -> DataFrame:
     """Measures from several tables by a dimension of one table, each row counted once.
 
-    ``measures`` maps an output name to ``(table, aggregate)``; aggregates
-    must be additive (counts and sums), since partial results are summed as
-    they climb.  Every measure table is first reduced by its own link key,
+    ``measures`` maps an output name to ``(table, how, value)``, where ``how``
+    is ``count``, ``sum`` or ``avg``; others raise an error, since partial
+    results are summed as they climb.  An average climbs as a sum and a count
+    and is NULL where there is nothing to average.  Every measure table is first reduced by its own link key,
     then the reduced rows climb the declared edges one at a time,
     re-aggregating after each lookup.  Because each lookup side is one row per
     key, a join can never multiply rows, and rows whose link is missing keep a
@@ -64,8 +65,13 @@ def related_aggregate(rel: Relationships, dims_table: str, dims: Sequence[str],
     dims = list(dims)
     dim_table = rel.tables[dims_table]
     by_table: dict[str, dict[str, Column]] = {}
-    for name, (table, agg) in measures.items():
-        by_table.setdefault(table, {})[name] = agg
+    for name, (table, how, value) in measures.items():
+        if how not in ("count", "sum", "avg"):
+            raise ValueError(f"measure {name}: {how} can't be put together from partial results, use count, sum or avg")
+        aggs = by_table.setdefault(table, {})
+        aggs[name] = F.count(value) if how == "count" else F.sum(value)
+        if how == "avg":
+            aggs[f"_n_{name}"] = F.count(value)
 
     results: list[DataFrame] = []
     for table, aggs in by_table.items():
@@ -100,13 +106,16 @@ def related_aggregate(rel: Relationships, dims_table: str, dims: Sequence[str],
             edge = up
         results.append(current)
 
-    names = list(measures)
+    names = [n for aggs in by_table.values() for n in aggs]
     stacked = None
     for part in results:
         padded = part.select(*dims, *[F.col(n) if n in part.columns else F.lit(None).cast("bigint").alias(n)
                                       for n in names])
         stacked = padded if stacked is None else stacked.unionByName(padded)
     combined = stacked.groupBy(*dims).agg(*[F.sum(n).alias(n) for n in names])
+    averages = {n for n, (_, how, _) in measures.items() if how == "avg"}
+    combined = combined.select(*dims, *[F.try_divide(F.col(n), F.col(f"_n_{n}")).alias(n) if n in averages else F.col(n)
+                                        for n in measures])
     if fill is not None:
-        combined = combined.fillna({n: fill for n in measures})
+        combined = combined.fillna({n: fill for n in measures if n not in averages})
     return combined

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from sheetwise.operators.peers import gated_accrual, peer_comparison
+from sheetwise.session import materialize
 
 
 def peer_labels(members: DataFrame, member: str, group: str, value: str) -> DataFrame:
@@ -28,13 +29,14 @@ def gated_rounds(members: DataFrame, credits: DataFrame, member: str, group: str
     then adds the round's positive credits to the ``high`` members.  Rounds
     are inherently sequential; their number is the number of distinct round
     values (a short list read on the driver), and each round's balances are
-    checkpointed so the plan does not grow with the rounds.  Output:
-    ``member``, ``final_balance``, ``high_rounds``.
+    checkpointed so the plan does not grow with the rounds.  ``credits`` is
+    read once: its sums per member and round are stored and serve all rounds.
+    Output: ``member``, ``final_balance``, ``high_rounds``.
     """
-    rounds = [r[0] for r in credits.select(round_col).where(F.col(round_col).isNotNull())
-              .distinct().orderBy(round_col).collect()]
-    per_round = credits.groupBy(F.col(credit_member).alias(member), F.col(round_col).alias("_round")).agg(
-        F.sum(F.col(credit_amount).cast("double")).alias("_credit"))
+    per_round = materialize(credits.where(F.col(round_col).isNotNull()).groupBy(
+        F.col(credit_member).alias(member), F.col(round_col).alias("_round")).agg(
+        F.sum(F.col(credit_amount).cast("double")).alias("_credit")))
+    rounds = [r[0] for r in per_round.select("_round").distinct().orderBy("_round").collect()]
     state = members.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(
         member, group, F.col(value).cast("double").alias("balance"), F.lit(0).cast("bigint").alias("high_rounds"))
     state = state.checkpoint()

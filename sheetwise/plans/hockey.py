@@ -145,13 +145,13 @@ def hockey_season_totals(spark: SparkSession, root: str) -> DataFrame:
     """Measures of all six tables per season, each source row counted exactly once."""
     rel = hockey_relationships(spark, root)
     measures = {
-        "games": ("hockey_games", F.count(F.lit(1))),
-        "plays": ("hockey_plays", F.count(F.lit(1))),
-        "goals": ("hockey_goals", F.count(F.lit(1))),
-        "penalties": ("hockey_penalties", F.count(F.lit(1))),
-        "penalty_minutes": ("hockey_penalties", F.sum("penaltyMinutes")),
-        "saves": ("goalie_game_stats", F.sum("saves")),
-        "skater_goals": ("skater_game_stats", F.sum("goals")),
+        "games": ("hockey_games", "count", "*"),
+        "plays": ("hockey_plays", "count", "*"),
+        "goals": ("hockey_goals", "count", "*"),
+        "penalties": ("hockey_penalties", "count", "*"),
+        "penalty_minutes": ("hockey_penalties", "sum", "penaltyMinutes"),
+        "saves": ("goalie_game_stats", "sum", "saves"),
+        "skater_goals": ("skater_game_stats", "sum", "goals"),
     }
     totals = related_aggregate(rel, "hockey_games", ["season"], measures, fill=0)
     return totals.select("season", *[F.col(n).cast("bigint").alias(n) for n in measures])
@@ -182,15 +182,46 @@ FROM parts GROUP BY season
 """
 
 
-def _team_rows(games: DataFrame) -> DataFrame:
-    """Each game as two team rows: home and away, with goals for and against."""
+def season_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Mean saves of a goalie appearance and mean minutes of a penalty per season, beside games and skater goals."""
+    measures = {
+        "games": ("hockey_games", "count", "*"),
+        "skater_goals": ("skater_game_stats", "sum", "goals"),
+        "avg_saves": ("goalie_game_stats", "avg", "saves"),
+        "avg_penalty_minutes": ("hockey_penalties", "avg", "penaltyMinutes"),
+    }
+    totals = related_aggregate(hockey_relationships(spark, root), "hockey_games", ["season"], measures)
+    return totals.select("season", F.col("games").cast("bigint").alias("games"),
+                         F.col("skater_goals").cast("bigint").alias("skater_goals"), "avg_saves", "avg_penalty_minutes")
+
+
+SEASON_AVERAGES_SQL = """
+WITH gm AS (SELECT DISTINCT game_id, season FROM hockey_games),
+p AS (SELECT DISTINCT play_id, game_id FROM hockey_plays),
+pen AS (SELECT DISTINCT play_id, penaltyMinutes FROM hockey_penalties),
+gs AS (SELECT DISTINCT game_id, player_id, saves FROM goalie_game_stats),
+ss AS (SELECT DISTINCT game_id, player_id, goals FROM skater_game_stats),
+parts AS (
+  SELECT season, 1 AS games, 0 AS goals, CAST(NULL AS BIGINT) AS saves, CAST(NULL AS BIGINT) AS minutes FROM gm
+  UNION ALL SELECT gm.season, 0, coalesce(ss.goals, 0), NULL, NULL FROM ss LEFT JOIN gm ON ss.game_id = gm.game_id
+  UNION ALL SELECT gm.season, 0, 0, gs.saves, NULL FROM gs LEFT JOIN gm ON gs.game_id = gm.game_id
+  UNION ALL SELECT gm.season, 0, 0, NULL, pen.penaltyMinutes FROM pen
+            LEFT JOIN p ON pen.play_id = p.play_id LEFT JOIN gm ON p.game_id = gm.game_id)
+SELECT season, CAST(sum(games) AS BIGINT) AS games, CAST(sum(goals) AS BIGINT) AS skater_goals,
+       avg(saves) AS avg_saves, avg(minutes) AS avg_penalty_minutes
+FROM parts GROUP BY season
+"""
+
+
+def _team_rows(games: DataFrame, *carry: str) -> DataFrame:
+    """Each game as two team rows: home and away, with goals for and against and the columns in ``carry``."""
     sides = F.array(
         F.struct(F.col("home_team_id").alias("team_id"), F.col("home_goals").alias("goals_for"),
                  F.col("away_goals").alias("goals_against")),
         F.struct(F.col("away_team_id").alias("team_id"), F.col("away_goals").alias("goals_for"),
                  F.col("home_goals").alias("goals_against")),
     )
-    return games.select("game_id", "season", F.inline(sides))
+    return games.select("game_id", "season", *carry, F.inline(sides))
 
 
 def hockey_score_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -613,9 +644,7 @@ def team_goal_differential_trend(spark: SparkSession, root: str) -> DataFrame:
     """
     games = read_once(spark, root, "hockey_games",
                       ["season", "date_time_GMT", "home_team_id", "away_team_id", "home_goals", "away_goals"])
-    rows = _team_rows(games.select("game_id", "season", "home_team_id", "away_team_id", "home_goals", "away_goals"))
-    rows = rows.join(games.select("game_id", "date_time_GMT"), "game_id", "inner")
-    rows = rows.withColumn("differential", F.col("goals_for") - F.col("goals_against"))
+    rows = _team_rows(games, "date_time_GMT").withColumn("differential", F.col("goals_for") - F.col("goals_against"))
     trend = trend_slope(rows, ["season", "team_id"], ["date_time_GMT", "game_id"], "differential")
     return trend.select("season", "team_id", F.col("steps").alias("games"), "slope")
 

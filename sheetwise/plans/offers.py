@@ -16,9 +16,12 @@ def first_matches(events: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def offers_left(offers: DataFrame, events: DataFrame) -> DataFrame:
-    """Offers remaining after one round of first-match awards."""
-    awards = first_match(events, "event_id", "value", offers, "holder", "value", "priority")
-    awarded = awards.join(events, "event_id").select("holder", "value")
+    """Offers remaining after one round of first-match awards.
+
+    All events of a value win the same offer, so the distinct values decide.
+    """
+    values = events.select("value").distinct()
+    awarded = first_match(values, "value", "value", offers, "holder", "value", "priority")
     return remaining_offers(offers, "holder", "value", awarded, "holder", "value")
 
 

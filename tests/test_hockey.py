@@ -15,6 +15,7 @@ CASES = [
     (hockey.hockey_skaters, hockey.SKATERS_SQL, ["player_id"]),
     (hockey.goals_with_plays, hockey.GOALS_WITH_PLAYS_SQL, ["play_id"]),
     (hockey.hockey_season_totals, hockey.SEASON_TOTALS_SQL, ["season"]),
+    (hockey.season_averages, hockey.SEASON_AVERAGES_SQL, ["season"]),
     (hockey.hockey_score_reconcile, hockey.SCORE_RECONCILE_SQL, ["game_id", "team_id"]),
     (hockey.season_top_scorers, hockey.SEASON_TOP_SCORERS_SQL, ["season", "player_id"]),
     (hockey.team_season_record, hockey.TEAM_SEASON_RECORD_SQL, ["season", "team_id"]),

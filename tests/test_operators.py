@@ -61,10 +61,12 @@ def test_related_aggregate_counts_each_row_once(spark):
     rel = Relationships({"games": games, "goalies": goalies, "skaters": skaters},
                         [Edge("goalies", "game_id", "games", "game_id"), Edge("skaters", "game_id", "games", "game_id")])
     out = related_aggregate(rel, "games", ["season"], {
-        "games": ("games", F.count(F.lit(1))), "saves": ("goalies", F.sum("saves")),
-        "goals": ("skaters", F.sum("goals"))})
-    got = {r.season: (r.games, r.saves, r.goals) for r in out.collect()}
-    assert got == {2000: (1, 50, 3), 2001: (1, 0, 0), None: (0, 5, 0)}
+        "games": ("games", "count", "*"), "saves": ("goalies", "sum", "saves"),
+        "goals": ("skaters", "sum", "goals"), "mean_saves": ("goalies", "avg", "saves")})
+    got = {r.season: (r.games, r.saves, r.goals, r.mean_saves) for r in out.collect()}
+    assert got == {2000: (1, 50, 3, 25.0), 2001: (1, 0, 0, None), None: (0, 5, 0, 5.0)}
+    with pytest.raises(ValueError):
+        related_aggregate(rel, "games", ["season"], {"most": ("goalies", "max", "saves")})
 
 
 def test_peer_means(spark):

@@ -24,7 +24,7 @@ class SmallWorld:
         self.entry = [np.flatnonzero(self.level >= k)[:1] for k in range(len(self.layers))]
         done = 0
         while done < n:
-            size = min(n, done + max(64, min(done // 4, 1024)))
+            size = min(n, done + max(512, min(done, 2048)))
             self._insert(np.arange(done, size), done)
             done = size
 
@@ -59,7 +59,7 @@ class SmallWorld:
         order = np.argsort(-near, 1)[:, :2 * _CANDIDATES]
         around, near = np.take_along_axis(around, order, 1), np.take_along_axis(near, order, 1)
         part = self.vectors[around]
-        between = np.einsum("ncd,nkd->nck", part, part)
+        between = part @ part.transpose(0, 2, 1)
         chosen = np.zeros(around.shape, bool)
         repeated = np.zeros(around.shape, bool)
         for c in range(around.shape[1]):

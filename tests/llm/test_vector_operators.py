@@ -34,6 +34,23 @@ def test_links_match_brute_force(vectors):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(6))
 
 
+def test_dense_groups_keep_every_link_and_stay_apart(spark):
+    """Groups far larger than a beam, spread over shards, one of them a chain of two clusters with repeated vectors."""
+    rng = np.random.default_rng(9)
+    a, b = np.eye(16)[:2]
+    bridge = np.cos(np.linspace(0, 1, 5))[:, None] * a + np.sin(np.linspace(0, 1, 5))[:, None] * b
+    near = lambda centre, n: centre + 0.01 * rng.normal(size=(n, 16))
+    x = np.concatenate([near(a, 150), bridge, near(bridge[-1], 120), near(np.eye(16)[5], 90)]).astype(np.float32)
+    x[20:30], x[200:204] = x[20], x[200]
+    x = x[rng.permutation(len(x))]
+    got = near_duplicate_vectors(spark.createDataFrame([(i, v.tolist(), 1, "") for i, v in enumerate(x)], SCHEMA), shard_rows=120).collect()
+    x = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = x @ x.T >= 0.93
+    reach = np.linalg.matrix_power(linked.astype(float), 8) > 0
+    assert {r.id: (r.n_links, r.component_id) for r in got} == {i: (linked[i].sum() - 1, reach[i].argmax()) for i in range(len(x))}
+    assert len({r.component_id for r in got}) == 2
+
+
 def test_nearest_match_brute_force(vectors):
     rows = [r for r in vectors.collect() if r.vec_id < 1000]
     x = np.array([r.embedding for r in rows])

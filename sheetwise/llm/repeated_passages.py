@@ -134,7 +134,8 @@ def _settle(batches, length):
         kind = place & 7
         cuts = runs(window, whole)
         copies = np.diff(cuts)
-        sure = np.repeat(copies > 1, copies) & (kind == _ONE)
+        # The copies behind a row of kind ``_TWICE`` are known already; every other row with an equal one is settled here.
+        sure = np.repeat(copies > 1, copies) & (kind != _TWICE)
         found.append((key[sure], place[sure], np.ones(sure.sum(), bool)))
         head = cuts[:-1]
         many = np.logical_or.reduceat(kind == _MANY, head)

@@ -52,6 +52,19 @@ def test_repeated_passages_match_brute_force(docs):
         assert collections.Counter(map(tuple, got)) == expected
 
 
+def test_copies_go_where_one_task_sees_a_window_in_many_surroundings(spark):
+    """Each made-up word opens ten texts of one partition, seven of which have a copy in the other partition."""
+    parts = ([], [])
+    for w in range(800):
+        texts = [f"w{w} a{w}-{k} b{w}-{k} c{w}-{k}" for k in range(10)]
+        parts[w % 2].extend((f"{w}-{k}", k < 7, t) for k, t in enumerate(texts))
+        parts[1 - w % 2].extend((f"{w}-{k}-copy", True, t) for k, t in enumerate(texts[:7]))
+    df = spark.sparkContext.parallelize(parts, 2).flatMap(lambda rows: rows).toDF("doc_id string, copied boolean, text string")
+    got = remove_repeated_passages(df, min_words=4).select("row.doc_id", "row.copied", "n_removed").collect()
+    assert len(got) == 800 * 17
+    assert [r for r in got if r.n_removed != (4 if r.copied else 0)] == []
+
+
 def test_similar_documents_match_brute_force(docs):
     rows = []
     for r in docs.collect():

@@ -264,8 +264,12 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", id_column: s
     schema = "text_key long, row " + rows.schema["row"].dataType.simpleString() + ", n_tokens long, common long, logs double, score double"
     scored = rows.mapInArrow(lambda b: _scores(b, *shared.value), schema)
     rare = rows.select("text_key", "text").mapInArrow(lambda b: _rare_words(b, shared.value[1]), "word long, text_key long")
-    rare = rare.join(words.withColumnRenamed("key", "word"), "word").groupBy("text_key").agg(
-        F.count("*").alias("rare"), F.sum(F.log10(F.col("times") + 1)).alias("rare_logs"))
+    rare = rare.join(words.withColumnRenamed("key", "word"), "word").select(
+        "text_key", F.lit(0).alias("copy"), F.lit(1).alias("rare"), F.log10(F.col("times") + 1).alias("logs"))
+    # Equal rows share a key, so what their words add up to is shared out among them.
+    copies = rows.select("text_key", F.lit(1).alias("copy"), F.lit(0).alias("rare"), F.lit(0.0).alias("logs"))
+    rare = rare.unionByName(copies).groupBy("text_key").agg(
+        F.expr("sum(rare) div sum(copy)").alias("rare"), (F.sum("logs") / F.sum("copy")).alias("rare_logs"))
     out = scored.join(rare, "text_key", "left")
     none = F.lit(0)
     base = F.col("logs") + F.coalesce("rare_logs", none) + float(np.log10(end_count + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))

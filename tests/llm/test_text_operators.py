@@ -126,6 +126,16 @@ def test_scores_know_training_words(docs):
     assert all(r.score < 0 and r.base_score < 0 for r in got.values())
 
 
+def test_scores_do_not_depend_on_how_many_counts_every_task_holds(docs):
+    """The rows hold equal ones, whose joined counts must not add up."""
+    def scores(**options):
+        found = score_texts(docs, docs.doc_id != 8, **options).select("row.doc_id", "row.text", "n_tokens", "n_known", "base_score", "score")
+        return sorted(map(tuple, found.collect()), key=str)
+
+    for a, b in zip(scores(), scores(common=3), strict=True):
+        assert a[:4] == b[:4] and a[4:] == pytest.approx(b[4:])
+
+
 def test_toxic_words_are_found_with_their_places(spark):
     rng = random.Random(2)  # made-up sentences; "grubbish" plays the insult
     plain = [" ".join(rng.choice("aeiou") + rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(30)) + "." for _ in range(200)]

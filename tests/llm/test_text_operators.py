@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sheetwise.llm.packing import packing_plan
 from sheetwise.llm.repeated_passages import remove_repeated_passages
@@ -136,6 +137,14 @@ def test_scores_do_not_depend_on_how_many_counts_every_task_holds(docs):
         assert a[:4] == b[:4] and a[4:] == pytest.approx(b[4:])
 
 
+def test_a_word_seen_twice_is_learnt_in_a_large_corpus(spark):
+    """The last row isn't learnt from; one wild guess for its first character is left, none for the others."""
+    filler = spark.range(1000).selectExpr("id as doc_id", "repeat('abba cddc ', 3000) as text")
+    rare = spark.range(1000, 1003).selectExpr("id as doc_id", "'zyxwvuts' as text")
+    got = score_texts(filler.unionByName(rare), F.col("doc_id") < 1002).where("row.doc_id = 1002").first()
+    assert got.score > -12
+
+
 def test_toxic_words_are_found_with_their_places(spark):
     rng = random.Random(2)  # made-up sentences; "grubbish" plays the insult
     plain = [" ".join(rng.choice("aeiou") + rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(30)) + "." for _ in range(200)]

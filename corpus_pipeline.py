@@ -29,11 +29,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones; texts without words and rows without an id all stay."""
-    groups = similar_documents(docs, width=5, percent=80)
-    kept = groups.where("id = component_id or n_shingles = 0").select(F.col("id").alias("doc_id")).distinct()
-    found = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return found.unionByName(docs.where("doc_id is null"))
+    """One row of each group of similar texts, that with the smallest id or one without an id if there is no other; texts without words all stay."""
+    worded = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    # Ids can be missing or shared, so rows are told apart by id and text; rows equal in both are copies.
+    rows = docs.where(worded).withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(rows, id_column="_row", width=5, percent=80).select(F.col("id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups.distinct(), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    found = rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return found.unionByName(docs.where(~worded))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

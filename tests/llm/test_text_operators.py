@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from sheetwise.llm.packing import packing_plan
 from sheetwise.llm.repeated_passages import remove_repeated_passages
 from sheetwise.llm.shingle_join import similar_documents
@@ -81,6 +82,14 @@ def test_similar_documents_match_brute_force(docs):
     assert collections.Counter(map(tuple, similar_documents(docs).collect())) == expected
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    """Made-up texts of 60 words; near copies differ in the last one."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(2, a), (1, a + "x"), (None, a), (None, b), (None, b), (None, b + "x"), (3, c), (3, c + "x"), (3, c), (None, None), (None, None), (4, " \n")]
+    got = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((str(r.doc_id), (r.text or " ")[0]) for r in got) == [("1", "a"), ("3", "c"), ("4", " "), ("None", " "), ("None", " "), ("None", "b")]
+
+
 def test_size_shards_hold_every_row_once(docs):
     got = size_shards(docs, shards=4, keep=("text", "row")).collect()
     assert sorted(r["size"] for r in got) == sorted(len((r.text or "").encode()) + 1 for r in docs.collect())

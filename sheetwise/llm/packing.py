@@ -9,81 +9,80 @@ Each piece then finds its place by its number among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from array import array
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from sheetwise.llm.arrow import batches_of
+from sheetwise.llm.arrow import short_batches
 from sheetwise.session import materialize
 
-_BUCKETS = 256
-_CACHED_WORDS = 600_000
-_tokenizers: dict = {}
+# Pieces of one length that are numbered by one task.
+_NUMBERED = 100_000
+_encoders: dict = {}
+# How a byte-level vocabulary with the usual pre-tokenizer cuts texts into words.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
+    """Tokens of a byte-level vocabulary by their merge order, or None for a tokenizer file of another kind."""
+    model, before = settings["model"], settings.get("pre_tokenizer") or {}
+    plain = (model.get("type") == "BPE" and before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+             and not settings.get("normalizer")
+             and not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback")))
+    if not plain or any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in settings["added_tokens"]):
+        return None
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    letters = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    added = {t["content"] for t in settings["added_tokens"]}
+    order = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
+    in_order = all(x < y for x, y in zip(order, order[1:]))
+    return ranks if in_order and len(ranks) == 256 + len(order) else None
+
+
+def _encoder(path: str):
+    """A function from a text to its token ids, the same for each kind of tokenizer file; byte-level ones have a faster way."""
+    if path not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        ranks = _byte_ranks(settings)
+        if ranks is None:
+            from tokenizers import Tokenizer
 
+            tokenizer = Tokenizer.from_file(path)
+            _encoders[path] = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        else:
+            import tiktoken
 
-class _Encoder:
-    """Token ids of texts, each as bytes of 32-bit numbers, with a memory of words met before.
-
-    No token of this kind of vocabulary spans the place before a blank that follows and precedes other characters, so texts are encoded word
-    by word.  Texts with longer runs of white space are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        split = []
-        for text in texts:
-            parts = text.split(" ")
-            if "  " in text or any(p[:1].isspace() or p[-1:].isspace() for p in parts):
-                split.append([text])
-            else:
-                split.append([parts[0], *[" " + p for p in parts[1:]]])
-        known = self.known
-        new = {w for parts in split for w in parts if w not in known}
-        long = {w for w in new if len(w) > 200}
-        self._learn(list(new))
-        out = [b"".join([known[w] for w in parts]) for parts in split]
-        for word in long:
-            del known[word]
-        return out
+            special = {t["content"]: t["id"] for t in settings["added_tokens"]}
+            encoding = tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+            _encoders[path] = lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    return _encoders[path]
 
 
 def _pieces(batches, path: str, length: int, end: int, keep_ids: bool):
-    if path not in _tokenizers:
-        _tokenizers[path] = _Encoder(path)
-    encoder, stop = _tokenizers[path], array("I", [end]).tobytes()
+    encode, stop = _encoder(path), np.array([end], "<u4").tobytes()
     for batch in batches:
-        texts, ids = batch.column("text"), batch.column("id")
+        texts, ids, places = batch.column("text"), batch.column("id"), batch.column("at")
         for low in range(0, len(texts), 256):
             owner, rows = [], []
-            for i, found in enumerate(encoder.encode([t or "" for t in texts.slice(low, 256).to_pylist()])):
-                found += stop
+            for i, text in enumerate(texts.slice(low, 256).to_pylist()):
+                found = encode(text or "").astype("<u4", copy=False).tobytes() + stop
                 first = (len(found) // 4 - 1) % length + 1
                 cuts = [0, *range(first, len(found) // 4 + 1, length)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     part = found[4 * a:4 * b]
                     owner.append(low + i)
                     rows.append((k, a, b - a, zlib.crc32(part), part if keep_ids else None))
-            columns = list(zip(*rows))
+            columns, owner = list(zip(*rows)), pa.array(owner)
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(owner)), *(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
-                ["id", "piece", "start", "length", "ids_crc32", "ids"])
+                [places.take(owner), ids.take(owner), *(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
+                ["at", "id", "piece", "start", "length", "ids_crc32", "ids"])
 
 
 def _fit(counts: np.ndarray, rounds: int = 600) -> list[tuple[tuple[int, ...], int]]:
@@ -165,8 +164,7 @@ def packing_plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     for lengths, times in plan:
         for n in lengths:
             left[n] -= times
-    fitted, plain = plan + _best_fit(left), _best_fit(counts)
-    return min(fitted, plain, key=lambda p: sum(times for _, times in p))
+    return plan + _best_fit(left)
 
 
 def _places(plan):
@@ -203,22 +201,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", id_colum
     """
     if length >= 1 << 15:
         raise ValueError("length must be below 32768")
+    short_batches(docs.sparkSession)
     kind = dict(docs.dtypes)[id_column]
-    schema = f"id {kind}, piece long, start long, length long, ids_crc32 long, ids binary"
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    pieces = materialize(rows.mapInArrow(lambda b: _pieces(b, tokenizer, length, end, keep_ids), schema))
-    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("id", "piece"), F.lit(_BUCKETS)).cast("int"))
-    groups = pieces.groupBy("length", "bucket").agg(F.count("*").alias("rows")).collect()  # length times _BUCKETS at most
-    counts, starts = np.zeros(length + 1, np.int64), []
-    for g in sorted(groups, key=lambda g: (g.length, g.bucket)):
-        starts.append((g.length, g.bucket, int(counts[g.length])))
-        counts[g.length] += g.rows
+    columns = f"id {kind}, piece long, start long, length long, ids_crc32 long, ids binary"
+    rows = docs.select(F.monotonically_increasing_id().alias("at"), F.col(id_column).alias("id"), F.col(text).alias("text"))
+    pieces = materialize(rows.mapInArrow(lambda b: _pieces(b, tokenizer, length, end, keep_ids), "at long, " + columns))
+    counts = np.zeros(length + 1, np.int64)
+    for g in pieces.groupBy("length").count().collect():  # at most one row per length
+        counts[g["length"]] = g["count"]
     places = _places(packing_plan(counts))
-    before = docs.sparkSession.createDataFrame(starts, "length long, bucket int, before long")
-    order = Window.partitionBy("length", "bucket").orderBy("id", "piece", "ids_crc32")
-    numbered = pieces.withColumn("number", F.row_number().over(order) - 1).join(F.broadcast(before), ["length", "bucket"])
-    numbered = numbered.select("id", "piece", "start", "length", "ids_crc32", "ids", (F.col("number") + F.col("before")).alias("number"))
-    return numbered.mapInArrow(lambda b: _place(b, places), schema + ", sequence_id long, offset long")
+
+    # Pieces of one length are numbered in groups of bounded size; each group starts after those before it.
+    groups = F.element_at(F.lit((counts // _NUMBERED + 1).tolist()), F.col("length").cast("int") + 1)
+    pieces = pieces.withColumn("group", F.pmod(F.xxhash64("at", "piece"), groups))
+    before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.groupBy("length", "group").count().select("length", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    order = Window.partitionBy("length", "group").orderBy("at", "piece")
+    numbered = pieces.withColumn("row", F.row_number().over(order) - 1).join(starts, ["length", "group"])
+    numbered = numbered.select("id", "piece", "start", "length", "ids_crc32", "ids", (F.col("row") + F.col("before")).alias("number"))
+    return numbered.mapInArrow(lambda b: _place(b, places), columns + ", sequence_id long, offset long")
 
 
 def packed_documents(spark, folder: str) -> DataFrame:

@@ -13,13 +13,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from sheetwise.llm.arrow import short_batches
 from sheetwise.llm.words import find_words, text_chunks
+from sheetwise.session import materialize
 
 _BITS = 18
 _BEGINNING = 5
+# Words after which a sentence is cut, as lists and tables have no stops.
+_LONGEST = 200
 # Bytes that are not part of a word: all of ASCII but letters and digits.
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
@@ -38,7 +41,7 @@ class ToxicModel:
 
 
 def _features(offsets, data):
-    """Words with their two feature numbers and the sentence each is in."""
+    """Words with their two feature numbers, and where sentences begin."""
     words = find_words(offsets, data, _BETWEEN)
     a = (words.hashes(lower=True) >> np.uint64(64 - _BITS)).astype(np.int64)
     b = (words.hashes(lower=True, upto=_BEGINNING) >> np.uint64(64 - _BITS)).astype(np.int64)
@@ -46,6 +49,8 @@ def _features(offsets, data):
     new = np.ones(len(a), bool)
     new[1:] = stops[words.starts[1:]] > stops[words.ends[:-1]]
     new[words.first[:-1][np.diff(words.first) > 0]] = True
+    at = np.arange(len(a))
+    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % _LONGEST == 0
     return words, a, b, np.append(np.flatnonzero(new), len(a))
 
 
@@ -55,7 +60,7 @@ def _grids(cuts):
     order = np.argsort(lengths, kind="stable")
     low = 0
     while low < len(order):
-        high = min(len(order), low + max(1, 400_000 // max(1, int(lengths[order[low]]))))
+        high = min(len(order), low + max(1, 100_000 // max(1, int(lengths[order[low]]))))
         high = max(low + 1, int(np.searchsorted(lengths[order[low:high]], 2 * lengths[order[low]] + 8, "right")) + low)
         rows = order[low:high]
         at = np.arange(lengths[rows].max())[:, None]
@@ -63,11 +68,10 @@ def _grids(cuts):
         low = high
 
 
-def _marginals(odds, grid, change):
-    """Probability of the toxic state for each word of a grid, and how often each change of state is expected."""
+def _marginals(weight, grid, change):
+    """Probability of the toxic state for each word of a grid of odds, and how often each change of state is expected."""
     ct, tc, tt = np.exp(change)
     there = grid >= 0
-    weight = np.where(there, odds[grid], 1.0)
     steps = len(grid)
     ahead, back = np.empty_like(weight), np.ones_like(weight)
     ahead[0] = weight[0]
@@ -83,21 +87,23 @@ def _marginals(odds, grid, change):
     return both / (1 + both), expected
 
 
-def _odds(model, a, b):
-    return np.exp(np.clip(model.word[a] + model.begin[b] + model.bias, -30, 30).astype(np.float64))
+def _odds(model, a, b, grid):
+    """Odds of the toxic state by a word's own features; 1 beyond the end of a sentence."""
+    odds = np.exp(np.clip(model.word[a[grid]] + model.begin[b[grid]] + model.bias, -30, 30).astype(np.float64))
+    return np.where(grid >= 0, odds, 1.0)
 
 
 def _word_chances(model, a, b, cuts):
-    odds, out = _odds(model, a, b), np.zeros(len(a))
+    out = np.zeros(len(a))
     for grid in _grids(cuts):
-        chance, _ = _marginals(odds, grid, model.change)
+        chance, _ = _marginals(_odds(model, a, b, grid), grid, model.change)
         out[grid[grid >= 0]] = chance[grid >= 0]
     return out
 
 
 def _total(text, chance, texts):
-    """Logarithm of the expected number of toxic words; the faint doubts about thousands of plain words don't add up."""
-    return np.log(0.05 + np.bincount(text, np.where(chance >= 0.25, chance, 0), texts))
+    """Logarithm of the expected number of toxic words, in which faint doubts weigh little, however many words a text has."""
+    return np.log(0.05 + np.bincount(text, chance ** 2, texts))
 
 
 def _telling(feature, before, toxic):
@@ -105,7 +111,7 @@ def _telling(feature, before, toxic):
 
     What counts is after how many different words a feature stands, so copies of a passage add nothing.
     """
-    places = [np.unique(feature[pick] << _BITS | before[pick]) >> _BITS for pick in (toxic, ~toxic)]
+    places = [np.unique(feature[pick].astype(np.int64) << _BITS | before[pick]) >> _BITS for pick in (toxic, ~toxic)]
     hit, miss = (np.bincount(p, minlength=1 << _BITS).astype(float) for p in places)
     share = hit.sum() / (hit.sum() + miss.sum())
     ratio = 2 * (hit * np.log(np.maximum(hit, 1) / np.maximum((hit + miss) * share, 1e-9))
@@ -113,41 +119,51 @@ def _telling(feature, before, toxic):
     return (ratio > 15) & (hit / hit.sum() > 20 * miss / max(miss.sum(), 1))
 
 
+def _packed(offsets, data) -> tuple[np.ndarray, np.ndarray]:
+    """Each word as one number, of its two features and whether a sentence begins; and the first word of each text."""
+    words, a, b, cuts = _features(offsets, data)
+    out = a << _BITS | b
+    out[cuts[:-1]] |= 1 << 2 * _BITS
+    return out, words.first
+
+
 def train(texts: list[str | None], toxic: np.ndarray, rounds: int = 40) -> ToxicModel:
-    """Fit the field and the score curve to labelled texts; without both kinds of text every score is near the share of toxic ones."""
+    """Fit the field and the score curve to labelled texts."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    parts = [_packed(offsets, data) for _, offsets, data in text_chunks(batch)]
+    sizes = np.concatenate([np.diff(first) for _, first in parts] or [np.zeros(0, int)])
+    return fit(np.concatenate([w for w, _ in parts] or [np.zeros(0, int)]), sizes, toxic, rounds)
+
+
+def fit(words: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, rounds: int = 40) -> ToxicModel:
+    """Fit the field and the score curve to the packed words of labelled texts, ``sizes`` words each; without both kinds of
+    text every score is near the share of toxic ones."""
     model = ToxicModel()
-    if not len(toxic) or toxic.all() or not toxic.any():
+    if not len(toxic) or toxic.all() or not toxic.any() or not len(words):
         model.slope, model.offset = 0.0, 6.0 if len(toxic) and toxic.all() else -6.0
         return model
-    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    parts, words, base = [], 0, []
-    for rows, offsets, data in text_chunks(batch):
-        found, a, b, cuts = _features(offsets, data)
-        parts.append((a, b, rows.start + np.searchsorted(found.first, np.arange(len(a)), "right") - 1, cuts[:-1] + words))
-        words += len(a)
-    a, b, text, cuts = (np.concatenate(x) for x in zip(*parts))
-    cuts = np.append(cuts, words)
-    before, own = np.concatenate([[0], a[:-1]]), toxic[text]
+    a, b = (words >> _BITS & (1 << _BITS) - 1).astype(np.int32), (words & (1 << _BITS) - 1).astype(np.int32)
+    cuts = np.append(np.flatnonzero(words >> 2 * _BITS), len(words))
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    own = toxic[text]
+    before = np.concatenate([a[:1] * 0, a[:-1]])
     label = own & (_telling(a, before, own)[a] | _telling(b, before, own)[b])
+    del before, own
 
-    # Sentences with a toxic word, and as many others again as a fixed share of the rest.
-    sentence = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-    use = (np.bincount(sentence, label, len(cuts) - 1) > 0) | (np.arange(len(cuts) - 1) % 8 == 0)
-    pick = use[sentence]
-    x, z, y = a[pick], b[pick], label[pick]
-    grids = list(_grids(np.concatenate([[0], np.cumsum(np.diff(cuts)[use])])))
-    after = (sentence[pick][1:] == sentence[pick][:-1])
-    seen = np.array([(after & ~y[:-1] & y[1:]).sum(), (after & y[:-1] & ~y[1:]).sum(), (after & y[:-1] & y[1:]).sum()], float)
+    begins = np.zeros(len(a), bool)
+    begins[cuts[:-1]] = True
+    after = ~begins[1:]
+    seen = np.array([(after & ~label[:-1] & label[1:]).sum(), (after & label[:-1] & ~label[1:]).sum(), (after & label[:-1] & label[1:]).sum()], float)
     speed = [np.full(1 << _BITS, 1e-3), np.full(1 << _BITS, 1e-3), 1e-3, np.full(3, 1e-3)]
+    grids = [grid.astype(np.int32) for grid in _grids(cuts)]
     for _ in range(rounds):
-        odds, chance, expected = _odds(model, x, z), np.zeros(len(x)), np.zeros(3)
+        rest, expected = label.astype(np.float32), np.zeros(3)
         for grid in grids:
-            p, e = _marginals(odds, grid, model.change)
-            chance[grid[grid >= 0]] = p[grid >= 0]
-            expected += e
-        rest = y - chance
-        slopes = [np.bincount(x, rest, 1 << _BITS) - 0.01 * model.word, np.bincount(z, rest, 1 << _BITS) - 0.01 * model.begin,
-                  rest.sum(), seen - expected - 0.1 * model.change]
+            chance, changes = _marginals(_odds(model, a, b, grid), grid, model.change)
+            rest[grid[grid >= 0]] -= chance[grid >= 0]
+            expected += changes
+        slopes = [np.bincount(a, rest, 1 << _BITS) - 0.01 * model.word, np.bincount(b, rest, 1 << _BITS) - 0.01 * model.begin,
+                  float(rest.sum(dtype=float)), seen - expected - 0.1 * model.change]
         speed = [s + g * g for s, g in zip(speed, slopes)]
         moves = [0.7 * g / np.sqrt(s) for s, g in zip(speed, slopes)]
         model.word += moves[0].astype(np.float32)
@@ -183,13 +199,37 @@ def _score(batches, model):
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.concatenate(scores)), pa.array(spans, kind)], ["row", "score", "spans"])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text: str = "text") -> tuple[list, np.ndarray]:
-    """Texts and labels of at most ``rows`` toxic and ``rows`` clean documents, chosen by a hash of their id."""
-    one = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64("doc_id")
-    chosen = one.where("toxic = 1").orderBy(order).limit(rows).unionByName(one.where("toxic = 0").orderBy(order).limit(rows))
-    found = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select(text, "toxic").toArrow()
-    return found.column(0).to_pylist(), found.column(1).to_numpy() == 1
+def _sampled(batches, most):
+    for batch in batches:
+        for rows, offsets, data in text_chunks(batch):
+            words, first = _packed(offsets, data)
+            part = batch.slice(rows.start, rows.stop - rows.start)
+            sizes = np.diff(first)
+            packed = pa.array([words[a:b].tobytes() if b - a <= most else None for a, b in zip(first, first[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("place"), part.column("toxic"), pa.array(sizes), packed], ["place", "toxic", "size", "words"])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, words: int = 1_500_000, text: str = "text") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A sample of labelled documents for ``fit``: at most ``rows`` toxic and ``rows`` clean ones, and at most ``words`` words in all.
+
+    Documents are chosen by a hash of their id.  Each kind may fill half of ``words``; a text that alone would fill a tenth
+    of that half isn't learnt from.  Only numbers of 8 bytes a word reach the driver, so its memory has a bound whatever the texts are.
+    """
+    one = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    one = one.withColumn("place", F.xxhash64("doc_id"))
+    chosen = one.where("toxic = 1").orderBy("place").limit(rows).unionByName(one.where("toxic = 0").orderBy("place").limit(rows))
+    short_batches(docs.sparkSession)
+    found = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id").select("place", "toxic", "text")
+    found = materialize(found.mapInArrow(lambda b: _sampled(b, words // 20), "place long, toxic int, size long, words binary").where("words is not null"))
+    upto = F.sum("size").over(Window.partitionBy("toxic").orderBy("place"))  # over the sizes of the sample alone
+    last = found.select("place", "toxic", "size").withColumn("upto", upto).where(F.col("upto") <= words // 2)
+    last = {r.toxic: r.place for r in last.groupBy("toxic").agg(F.max("place").alias("place")).collect()}
+    within = F.lit(False)
+    for kind, place in last.items():
+        within = within | ((F.col("toxic") == kind) & (F.col("place") <= place))
+    table = found.where(within).select("place", "toxic", "size", "words").toArrow().sort_by("place").combine_chunks()
+    packed = b"".join(table.column("words").to_pylist())
+    return np.frombuffer(packed, np.int64), table.column("size").to_numpy(), table.column("toxic").to_numpy() == 1
 
 
 def score_toxicity(docs: DataFrame, model: ToxicModel, text: str = "text") -> DataFrame:
@@ -206,6 +246,6 @@ def document_toxicity(spark, folder: str, sample_rows: int = 3000) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
-    model = train(*labelled_sample(docs, labels, sample_rows))
+    model = fit(*labelled_sample(docs, labels, sample_rows))
     scored = score_toxicity(docs, model).select("row.doc_id", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

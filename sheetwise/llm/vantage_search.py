@@ -49,6 +49,8 @@ class _Search:
         self.base = np.einsum("nd,nd->n", queries, queries) + tree.norm ** 2
         self.score = np.full((len(queries), k), -np.inf)
         self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+        # Matrix products differ in their last digits with the shape of the matrix; this is more than that.
+        self.doubt = 1e-13 * self.base
         self.walk(tree.root, np.arange(len(queries)))
 
     def walk(self, node, rows):
@@ -68,16 +70,27 @@ class _Search:
 
     def limit(self, rows):
         """Distance beyond which nothing can enter the lists of these queries, times ``reach``."""
-        return self.reach * np.sqrt(np.maximum(self.base[rows] - 2 * self.score[rows, -1], 0)) + 1e-9
+        return self.reach * np.sqrt(np.maximum(self.base[rows] - 2 * self.score[rows, -1] + self.doubt[rows], 0)) + 1e-9
 
     def look(self, leaf, rows):
-        own = self.queries[rows] @ self.tree.vectors[leaf].T
+        rough = self.queries[rows] @ self.tree.vectors[leaf].T
+        query, other = np.nonzero(rough >= (self.score[rows, -1] - self.doubt[rows])[:, None])
+        own = np.full(rough.shape, -np.inf)
+        own[query, other] = _products(self.queries[rows[query]], self.tree.vectors[leaf[other]])
         score = np.concatenate([self.score[rows], own], 1)
         ids = np.concatenate([self.ids[rows], np.broadcast_to(self.tree.ids[leaf], own.shape)], 1)
         order = np.lexsort((ids, -score), axis=1)[:, :self.score.shape[1]]
         self.score[rows], self.ids[rows] = np.take_along_axis(score, order, 1), np.take_along_axis(ids, order, 1)
 
 
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products row by row, summed in one order, so that equal vectors get equal scores."""
+    total = np.zeros(len(a))
+    for x, y in zip(a.T, b.T):
+        total += x * y
+    return total
+
+
 def _answer(tree, ids, vectors, k, reach):
     found = _Search(tree, vectors, k + 1, reach)
     query = np.repeat(ids, k + 1)

@@ -64,6 +64,18 @@ def test_nearest_match_brute_force(vectors):
     assert nearest_by_product(vectors.where("false"), vectors).count() == 0
 
 
+@pytest.mark.parametrize("shard_rows", [70, 4096])
+def test_equal_scores_come_in_the_order_of_their_ids(spark, shard_rows):
+    """Most of these vectors are repeated, often across the last place of a list, and in several shards."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(60, 24)).astype(np.float32)[rng.integers(0, 60, 700)]
+    df = spark.createDataFrame([(i, v.tolist(), 1, "") for i, v in enumerate(x)], SCHEMA).repartition(5)
+    exact = [[sum(float(a) * float(b) for a, b in zip(p, q)) for q in x] for p in x[::50]]
+    expected = {50 * i: [j for j in sorted(range(700), key=lambda j: (-s[j], j)) if j != 50 * i][:20] for i, s in enumerate(exact)}
+    got = nearest_by_product(df, df.where("vec_id % 50 = 0"), shard_rows=shard_rows).orderBy("query_id", "rank").collect()
+    assert {q: [r.vec_id for r in got if r.query_id == q] for q in expected} == expected
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(None, 3), (7, 7), (200, 200)]
     got = {r.node: r.least for r in connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()}

@@ -32,20 +32,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """One row of each group of similar texts, that with the smallest id or one without an id if there is no other; texts without words all stay."""
     worded = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
     # Ids can be missing or shared, so rows are told apart by id and text; rows equal in both are copies.
-    rows = docs.where(worded).withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = similar_documents(rows, id_column="_row", width=5, percent=80).select(F.col("id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups.distinct(), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    found = rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    rows = docs.where(worded).select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    groups = similar_documents(rows.select("key", "row.text"), id_column="key", width=5, percent=80).select(F.col("id").alias("key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = rows.select("key", "row.doc_id").join(groups.distinct(), "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
+    found = rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
     return found.unionByName(docs.where(~worded))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 35 words that occur more than once among them."""
     left = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
-    out = remove_repeated_passages(docs).select("row.*", left.alias("_left"))
-    changed = {"text": F.col("_left"), "n_chars": F.char_length("_left").cast(docs.schema["n_chars"].dataType)}
-    return out.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    changed = {"text": left}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.char_length(left).cast(docs.schema["n_chars"].dataType)
+    return remove_repeated_passages(docs).select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

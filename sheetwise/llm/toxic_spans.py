@@ -103,7 +103,7 @@ def _word_chances(model, a, b, cuts):
 
 def _total(text, chance, texts):
     """Logarithm of the expected number of toxic words, in which faint doubts weigh little, however many words a text has."""
-    return np.log(0.05 + np.bincount(text, chance ** 2, texts))
+    return np.log(0.05 + np.bincount(text, chance ** 4, texts))
 
 
 def _telling(feature, before, toxic):
@@ -209,11 +209,11 @@ def _sampled(batches, most):
             yield pa.RecordBatch.from_arrays([part.column("place"), part.column("toxic"), pa.array(sizes), packed], ["place", "toxic", "size", "words"])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, words: int = 1_500_000, text: str = "text") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sample of labelled documents for ``fit``: at most ``rows`` toxic and ``rows`` clean ones, and at most ``words`` words in all.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, words: int = 1_500_000, text: str = "text") -> DataFrame:
+    """A sample of labelled documents to ``learn`` from: at most ``rows`` toxic and ``rows`` clean ones, and at most ``words`` words in all.
 
     Documents are chosen by a hash of their id.  Each kind may fill half of ``words``; a text that alone would fill a tenth
-    of that half isn't learnt from.  Only numbers of 8 bytes a word reach the driver, so its memory has a bound whatever the texts are.
+    of that half isn't learnt from.  It holds 8 bytes for each word, so its size has a bound whatever the texts are.
     """
     one = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     one = one.withColumn("place", F.xxhash64("doc_id"))
@@ -227,9 +227,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, words: int =
     within = F.lit(False)
     for kind, place in last.items():
         within = within | ((F.col("toxic") == kind) & (F.col("place") <= place))
-    table = found.where(within).select("place", "toxic", "size", "words").toArrow().sort_by("place").combine_chunks()
-    packed = b"".join(table.column("words").to_pylist())
-    return np.frombuffer(packed, np.int64), table.column("size").to_numpy(), table.column("toxic").to_numpy() == 1
+    return found.where(within)
+
+
+def learn(sample: DataFrame) -> ToxicModel:
+    """Fit the model to a ``labelled_sample`` in one task; the driver gets the weights alone."""
+    def task(batches):
+        table = pa.Table.from_batches(batches, schema)
+        toxic, size = table.column("toxic").to_numpy() == 1, table.column("size").to_numpy()
+        m = fit(np.frombuffer(b"".join(table.column("words").to_pylist()), np.int64), size, toxic)
+        rest = [m.bias, *m.change.tolist(), m.slope, m.offset]
+        yield pa.RecordBatch.from_arrays([pa.array([m.word.tobytes()]), pa.array([m.begin.tobytes()]), pa.array([rest])], ["word", "begin", "rest"])
+
+    schema = pa.schema([("toxic", pa.int32()), ("size", pa.int64()), ("words", pa.binary())])
+    rows = sample.repartition(1).sortWithinPartitions("place").select("toxic", "size", "words")
+    found = rows.mapInArrow(task, "word binary, begin binary, rest array<double>").first()
+    if found is None:  # without a single row there may be no task
+        return fit(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
+    bias, *change, slope, offset = found.rest
+    return ToxicModel(np.frombuffer(found.word, np.float32), np.frombuffer(found.begin, np.float32), bias, np.array(change), slope, offset)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicModel, text: str = "text") -> DataFrame:
@@ -246,6 +262,6 @@ def document_toxicity(spark, folder: str, sample_rows: int = 3000) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
-    model = fit(*labelled_sample(docs, labels, sample_rows))
+    model = learn(labelled_sample(docs, labels, sample_rows))
     scored = score_toxicity(docs, model).select("row.doc_id", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -12,7 +12,7 @@ from sheetwise.llm.shingle_join import similar_documents
 from sheetwise.llm.size_shards import size_shards
 from sheetwise.llm.source_mix import mix_sources, mixed_rows, source_targets, split_quotas
 from sheetwise.llm.suffix_tree import score_texts
-from sheetwise.llm.toxic_spans import score_toxicity, train
+from sheetwise.llm.toxic_spans import labelled_sample, learn, score_toxicity, train
 from sheetwise.llm.warc import derivatives, derive_records
 
 SCHEMA = "doc_id long, text string, source string, row string, id string"
@@ -185,3 +185,18 @@ def test_empty_tables_give_empty_results(spark):
     assert size_shards(none).count() == 0
     assert mix_sources(none, [1, 2, 3]).count() == 0
     assert score_texts(none, none.doc_id.isNotNull()).count() == 0
+
+
+def test_a_model_is_learnt_from_a_bounded_sample(spark):
+    """Made-up documents; "grubbish" plays the insult.  The longest text would fill the sample alone, and some rows have no text, id or label."""
+    rng = random.Random(3)
+    plain = lambda n: " ".join(rng.choice("aeiou") + rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(n))
+    rows = [(i, plain(30) + (" grubbish." if i % 2 else ".")) for i in range(400)] + [(400, plain(50_000)), (401, None), (None, "grubbish")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)] + [(400, 1), (401, 0), (None, 1), (7, None)], "doc_id long, toxic long")
+    sample = labelled_sample(docs, labels, rows=100, words=5000)
+    assert sample.groupBy("toxic").agg(F.sum("size").alias("words")).where("words > 2500 or words < 2000").count() == 0
+    assert sample.count() > 100 and sample.agg(F.max("size")).first()[0] < 40
+    found = score_toxicity(docs, learn(sample)).where("score >= 0.5").select("row.doc_id")
+    assert {r.doc_id for r in found.collect()} == {i for i in range(400) if i % 2} | {None}
+    assert score_toxicity(docs, learn(labelled_sample(docs, labels.where("false"), 10))).where("score >= 0.5").count() == 0

@@ -16,7 +16,7 @@ from sheetwise.llm.packing import pack_documents
 from sheetwise.llm.repeated_passages import remove_repeated_passages
 from sheetwise.llm.shingle_join import similar_documents
 from sheetwise.llm.source_mix import mix_sources, mixed_rows
-from sheetwise.llm.toxic_spans import fit, labelled_sample, score_toxicity
+from sheetwise.llm.toxic_spans import labelled_sample, learn, score_toxicity
 from sheetwise.session import checkpoint_root
 
 SOURCE_WEIGHTS = [1, 2, 3]
@@ -24,7 +24,7 @@ SOURCE_WEIGHTS = [1, 2, 3]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learnt from ``labels`` doesn't find toxic."""
-    model = fit(*labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), 3000))
+    model = learn(labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), 3000))
     return score_toxicity(docs, model).where("score < 0.5").select("row.*")
 
 

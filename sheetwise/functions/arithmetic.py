@@ -71,3 +71,15 @@ def at_least(value: Column, mark: Column) -> Column:
     the rows were partitioned; they still count as reaching it.
     """
     return value >= mark - F.lit(1e-12) * F.abs(mark)
+
+
+def steady_sum(value: Column) -> Column:
+    """Sum of numbers that doesn't depend on the order of the rows.
+
+    They are added as decimals with 18 places, so a mean of very many equal values is again that value.  Numbers
+    too large or all too small for that are added as doubles.
+    """
+    number = value.cast("double")
+    exact = number.try_cast("decimal(38,18)")
+    fits = (F.count(exact) == F.count(number)) & (F.max(F.abs(number)) >= 1e-6)
+    return F.coalesce(F.when(fits, F.try_sum(exact).cast("double")), F.sum(number))

@@ -120,3 +120,13 @@ def measures_long(marks: DataFrame, ids: Sequence[str], measures: Sequence[str],
 def weighted_score(df: DataFrame, dims, value: str, weight: str, how: str = "sum", name: str = "score") -> DataFrame:
     """Per group, SUM or AVG of ``value * weight`` (the engagement score)."""
     return group_measures(df, dims, {name: weighted(F.col(value), F.col(weight), how)})
+
+
+def by_member(rows: DataFrame, members: str, name: str) -> DataFrame:
+    """Rows with a list of members, once for each distinct member as ``name``.
+
+    Members are trimmed, and empty ones ignored; a row without any comes once, with NULL.  Measures added up over
+    one member are right, but a row counts in each of its members, so totals over all members are not.
+    """
+    listed = F.array_distinct(F.filter(F.transform(F.col(members), lambda m: F.trim(m)), lambda m: m != ""))
+    return rows.select("*", F.explode_outer(listed).alias(name))

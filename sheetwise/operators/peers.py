@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
-from sheetwise.functions.arithmetic import at_least, safe_ratio
+from sheetwise.functions.arithmetic import at_least, safe_ratio, steady_sum
 
 
-def peer_comparison(members: DataFrame, member: str, group: str, value: str) -> DataFrame:
+def peer_comparison(members: DataFrame, member: str, group: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
     """Label each member ``high`` or ``low`` against the mean of the other members.
 
     ``peer_mean = (group sum - own value) / (group count - 1)``, NULL for a
     lone member (and then the label is NULL).  Rows with a NULL group or value
     take no part.  The group totals are one partial aggregate joined back, so
     a very large group is summed map-side rather than windowed in one task.
-    Output: ``member``, ``group``, ``value``, ``peer_mean``, ``label``.
+    Equal members all reach their mean, however many they are.
+    Output: ``member``, ``group``, ``value``, ``peer_mean``, ``label`` and the columns in ``keep``.
     """
-    kept = members.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(member, group, value)
-    totals = kept.groupBy(group).agg(F.sum(F.col(value).cast("double")).alias("_sum"),
+    kept = members.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(member, group, value, *keep)
+    totals = kept.groupBy(group).agg(steady_sum(F.col(value)).alias("_sum"),
                                      F.count(F.lit(1)).alias("_n"))
     joined = kept.join(totals, group, "inner")
     peer_mean = safe_ratio(F.col("_sum") - F.col(value), F.col("_n") - 1)
@@ -25,7 +28,7 @@ def peer_comparison(members: DataFrame, member: str, group: str, value: str) ->
     label = F.when(F.col("peer_mean").isNotNull(),
                    F.when(at_least(F.col(value), F.col("peer_mean")), F.lit("high")).otherwise(F.lit("low")))
     return labelled.withColumn("label", label).select(member, group, F.col(value).cast("double").alias(value),
-                                                      "peer_mean", "label")
+                                                      "peer_mean", "label", *keep)
 
 
 def gated_accrual(labelled: DataFrame, member: str, value: str, credits: DataFrame,

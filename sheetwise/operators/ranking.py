@@ -92,10 +92,15 @@ def sort_by_measure(marks: DataFrame, dim: str, measure: str, descending: bool =
     return with_total.orderBy(order, F.col(dim).asc_nulls_last()).drop("_total")
 
 
+def manual_place(dim: str, order: Sequence) -> Column:
+    """Place of a member in an explicit order, from 1; members that aren't listed, NULL included, share the place after the last."""
+    found = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(dim))
+    return F.coalesce(F.nullif(found, F.lit(0)), F.lit(len(order) + 1)).cast("int")
+
+
 def sort_manual(marks: DataFrame, dim: str, order: Sequence) -> DataFrame:
     """Order by an explicit member list; unlisted members come last."""
-    position = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(dim))
-    return marks.orderBy(F.nullif(position, F.lit(0)).asc_nulls_last(), F.col(dim).asc_nulls_last())
+    return marks.orderBy(manual_place(dim, order), F.col(dim).asc_nulls_last())
 
 
 def pick_preferred(candidates: DataFrame, key: str | Sequence[str], priority: Column,

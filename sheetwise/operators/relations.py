@@ -35,10 +35,81 @@ class Relationships:
         return None
 
 
-def relate(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], how: str = "left") -> DataFrame:
-    """Equi-join along a declared edge; Spark chooses broadcast, hash or sort-merge."""
-    cond = [left[lk] == right[rk] for lk, rk in on]
-    return left.join(right, cond, how)
+def _neighbours(rel: Relationships, table: str) -> list[tuple[str, str, str]]:
+    """Tables linked with ``table`` as (own key, other table, its key), whichever way the edge points."""
+    up = [(e.child_key, e.parent, e.parent_key) for e in rel.edges if e.child == table]
+    return up + [(e.parent_key, e.child, e.child_key) for e in rel.edges if e.parent == table]
+
+
+def _routes(rel: Relationships, start: str) -> dict[str, tuple[str, str, str]]:
+    """For each table that edges connect with ``start``: the table before it on the way, its key there, and the own key."""
+    found, waiting = {}, [start]
+    while waiting:
+        here = waiting.pop(0)
+        for key, other, other_key in _neighbours(rel, here):
+            if other != start and other not in found:
+                found[other] = here, key, other_key
+                waiting.append(other)
+    return found
+
+
+def _those_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
+    """Rows whose key occurs in another table; keys repeated there are reduced before they are shuffled."""
+    keys = other.select(F.col(other_key).alias("_key")).distinct()
+    return df.join(keys, df[key] == keys["_key"], "left_semi")
+
+
+def keep_related(rel: Relationships, entity: str, table: str, condition: Column) -> Relationships:
+    """Keep the rows of ``entity`` that have a related row in ``table`` for which ``condition`` holds, and all that belongs to them.
+
+    For example, the games with a play in overtime, with all their plays, penalties and players.  The filter
+    travels along the declared edges in both directions as semi-joins: from ``table`` to ``entity``, then on to every
+    other table.  So it never multiplies rows.  Rows without a link to a kept entity go; tables that no edge connects
+    stay as they are.
+    """
+    way, now = _routes(rel, entity), table
+    if table != entity and table not in way:
+        raise ValueError(f"no edges connect {table} with {entity}")
+    chosen = rel.tables[table].where(condition)
+    while now != entity:
+        before, before_key, key = way[now]
+        chosen, now = _those_in(rel.tables[before], before_key, chosen, key), before
+    tables = {**rel.tables, entity: chosen}
+    for name, (before, before_key, key) in way.items():  # nearer tables come first
+        tables[name] = _those_in(rel.tables[name], key, tables[before], before_key)
+    return Relationships(tables, rel.edges, rel.unique)
+
+
+def with_related(rel: Relationships, table: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Rows of ``table`` with ``columns`` of the tables it refers to, directly or through others.
+
+    Serves tables that link many rows on both sides, such as the players credited for a play: each row finds one row of each
+    table above it, so none is lost or counted twice, and what is missing is NULL.
+    """
+    above, waiting = {}, [table]
+    while waiting:
+        here = waiting.pop(0)
+        for edge in rel.edges:
+            if edge.child == here and edge.parent not in above and edge.parent != table:
+                above[edge.parent] = edge
+                waiting.append(edge.parent)
+    needed = set()
+    for name in columns:
+        if name not in above:
+            raise ValueError(f"{table} doesn't refer to {name}")
+        while name != table:
+            needed.add(name)
+            name = above[name].child
+    keys = {name: {e.child_key for e in above.values() if e.child == name and e.parent in needed} for name in needed}
+    out = rel.tables[table]
+    for name, edge in above.items():
+        if name in needed:
+            wanted = [F.col(c).alias(f"_{name}.{c}") for c in keys[name] | set(columns.get(name, ()))]
+            found = rel.tables[name].select(F.col(edge.parent_key).alias("_key"), *wanted)
+            found = found if name in rel.unique else found.dropDuplicates(["_key"])
+            key = edge.child_key if edge.child == table else f"_{edge.child}.{edge.child_key}"
+            out = out.join(found, F.col(f"`{key}`") == F.col("_key"), "left").drop("_key")
+    return out.select(*rel.tables[table].columns, *[F.col(f"`_{name}.{c}`").alias(c) for name in columns for c in columns[name]])
 
 
 def related_aggregate(rel: Relationships, dims_table: str, dims: Sequence[str],

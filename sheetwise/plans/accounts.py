@@ -41,9 +41,9 @@ def gated_rounds(members: DataFrame, credits: DataFrame, member: str, group: str
         member, group, F.col(value).cast("double").alias("balance"), F.lit(0).cast("bigint").alias("high_rounds"))
     state = state.checkpoint()
     for r in rounds:
-        labelled = peer_comparison(state, member, group, "balance").select(member, "label")
+        labelled = peer_comparison(state, member, group, "balance", keep=["high_rounds"])
         credit = per_round.where(F.col("_round") == F.lit(r)).select(member, "_credit")
-        step = state.join(labelled, member, "left").join(credit, member, "left")
+        step = labelled.join(credit, member, "left")
         high = F.col("label") == "high"
         gate = high & (F.coalesce(F.col("_credit"), F.lit(0.0)) > 0)
         state = step.select(

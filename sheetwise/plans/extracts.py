@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sheetwise.functions.names import snake_case
 from sheetwise.plans.hockey import HOCKEY_EDGES
 from sheetwise.session import checkpoint_root
-from sheetwise.sources.extract import new_version, rename_fields, write_relationships, write_snapshot
+from sheetwise.sources.extract import read_snapshots, relationship_table, rename_fields, write_snapshot, write_snapshots
 from sheetwise.sources.tables import SPORTS_TABLES, read_table
 
 
@@ -46,47 +48,31 @@ def pitchers_extract(spark: SparkSession, root: str, base: str | None = None) ->
 def hockey_extract(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Snapshot the six related hockey tables, record their key equalities, report what was written.
 
-    The winning-goal flag becomes 0/1.  One version label is shared by the
-    six snapshots and the relationship table.  Output: one row per input
-    table with rows and columns written, counted from the snapshots.
+    The winning-goal flag becomes 0/1.  All tables are published as one version, so readers never mix
+    two.  Output: one row per input table with rows and columns written, counted from the snapshots.
     """
-    target = snapshot_base(spark, base)
-    version = new_version()
-    reports = []
-    for name in SPORTS_TABLES:
-        retype = None
-        if name == "hockey_goals":
-            retype = {"gameWinningGoal": F.col("gameWinningGoal").cast("bigint")}
-        raw = read_table(spark, root, name)
-        written = write_snapshot(rename_fields(raw, retype), target, name, version)
-        reports.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
-            F.lit(len(written.columns)).cast("bigint").alias("column_count")))
-    edges = [(c, snake_case(ck), p, snake_case(pk)) for c, ck, p, pk in HOCKEY_EDGES]
-    write_relationships(spark, target, "hockey_relationships", edges, version)
-    out = reports[0]
-    for part in reports[1:]:
-        out = out.unionByName(part)
-    return out
+    retype = {"hockey_goals": {"gameWinningGoal": F.col("gameWinningGoal").cast("bigint")}}
+    tables = {name: rename_fields(read_table(spark, root, name), retype.get(name)) for name in SPORTS_TABLES}
+    tables["hockey_relationships"] = relationship_table(spark, [(c, snake_case(ck), p, snake_case(pk)) for c, ck, p, pk in HOCKEY_EDGES])
+    written = write_snapshots(tables, snapshot_base(spark, base))
+    reports = [written[name].agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count", F.lit(len(written[name].columns)).cast("bigint").alias("column_count")) for name in SPORTS_TABLES]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def read_together(spark: SparkSession, base: str, names=SPORTS_TABLES) -> dict[str, DataFrame]:
-    """Newest snapshots of related tables, each aliased by its table name.
+    """Snapshots of related tables, all of one version, each aliased by its table name.
 
     Column names that clash across the tables (``game_id``, ``play_id``,
     ``team_id`` ...) are then addressed as ``F.col("hockey_plays.game_id")``.
     """
-    from sheetwise.sources.extract import read_snapshot
-
-    return {name: read_snapshot(spark, base, name).alias(name) for name in names}
+    return {name: df.alias(name) for name, df in read_snapshots(spark, base, names).items()}
 
 
 def extract_sql(table: str, columns: list[str]) -> str:
     return "SELECT " + ", ".join(f'"{c}" AS {snake_case(c)}' for c in columns) + f" FROM {table}"
 
 
-
-
 def _extract_sql(table: str) -> str:
     from sheetwise.plans.profiles import RAW_SCHEMAS
 

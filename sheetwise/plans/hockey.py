@@ -11,6 +11,8 @@ before it joins.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sheetwise.functions.arithmetic import capped_ratio
@@ -20,7 +22,7 @@ from sheetwise.operators.markov import expected_steps_to_absorption, transition_
 from sheetwise.operators.measures import filter_members
 from sheetwise.operators.quadrants import quadrants
 from sheetwise.operators.ranking import top_per_group
-from sheetwise.operators.relations import Edge, Relationships, related_aggregate
+from sheetwise.operators.relations import Edge, Relationships, keep_related, related_aggregate, with_related
 from sheetwise.operators.sequences import leader_changes, ordered_steps, steps_to_terminal
 from sheetwise.operators.series import trend_slope
 from sheetwise.sources.tables import play_index, read_once
@@ -122,17 +124,20 @@ FROM g LEFT JOIN p ON g.play_id = p.play_id LEFT JOIN gm ON p.game_id = gm.game_
 """
 
 
-def hockey_relationships(spark: SparkSession, root: str) -> Relationships:
-    """The six tables, copies collapsed, with their declared edges."""
+def hockey_relationships(spark: SparkSession, root: str, extra: Mapping[str, Sequence[str]] | None = None) -> Relationships:
+    """The six tables, copies collapsed, with their declared edges; ``extra`` names further columns by table."""
+    def columns(table: str, *names: str) -> list[str]:
+        return [*names, *(extra or {}).get(table, ())]
+
     # Tables looked up or reduced by their own key are collapsed by that key,
     # so the lookups join without reshuffling them.
     tables = {
-        "hockey_games": read_once(spark, root, "hockey_games", ["season"], by_key=True),
-        "hockey_plays": read_once(spark, root, "hockey_plays", ["game_id"], by_key=True),
-        "hockey_goals": read_once(spark, root, "hockey_goals", [], by_key=True),
-        "hockey_penalties": read_once(spark, root, "hockey_penalties", ["penaltyMinutes"], by_key=True),
-        "goalie_game_stats": read_once(spark, root, "goalie_game_stats", ["saves"]),
-        "skater_game_stats": read_once(spark, root, "skater_game_stats", ["goals"]),
+        "hockey_games": read_once(spark, root, "hockey_games", columns("hockey_games", "season"), by_key=True),
+        "hockey_plays": read_once(spark, root, "hockey_plays", columns("hockey_plays", "game_id"), by_key=True),
+        "hockey_goals": read_once(spark, root, "hockey_goals", columns("hockey_goals"), by_key=True),
+        "hockey_penalties": read_once(spark, root, "hockey_penalties", columns("hockey_penalties", "penaltyMinutes"), by_key=True),
+        "goalie_game_stats": read_once(spark, root, "goalie_game_stats", columns("goalie_game_stats", "saves")),
+        "skater_game_stats": read_once(spark, root, "skater_game_stats", columns("skater_game_stats", "goals")),
     }
     # Seasons of goals and penalties come from the play with the same play_id.
     edges = [Edge(*e) for e in HOCKEY_EDGES if e[0] != "hockey_penalties"]
@@ -213,6 +218,69 @@ FROM parts GROUP BY season
 """
 
 
+def overtime_season_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Ice time, save percentage, shots and penalty minutes of the games that went to overtime, per season."""
+    rel = hockey_relationships(spark, root, {"hockey_plays": ["periodType"], "goalie_game_stats": ["savePercentage"],
+                                             "skater_game_stats": ["timeOnIce", "shots"]})
+    rel = keep_related(rel, "hockey_games", "hockey_plays", F.col("periodType") == "OVERTIME")
+    profile = related_aggregate(rel, "hockey_games", ["season"], {
+        "games": ("hockey_games", "count", "*"),
+        "avg_skater_toi": ("skater_game_stats", "avg", "timeOnIce"),
+        "avg_save_pct": ("goalie_game_stats", "avg", "savePercentage"),
+        "shots": ("skater_game_stats", "sum", "shots"),
+        "penalty_minutes": ("hockey_penalties", "sum", "penaltyMinutes")})
+    whole = {"games", "shots", "penalty_minutes"}
+    return profile.select([F.col(c).cast("bigint").alias(c) if c in whole else c for c in profile.columns])
+
+
+OVERTIME_PROFILE_SQL = """
+WITH o AS (SELECT DISTINCT game_id FROM hockey_plays WHERE periodType = 'OVERTIME'),
+gm AS (SELECT DISTINCT game_id, season FROM hockey_games WHERE game_id IN (SELECT game_id FROM o)),
+sk AS (SELECT gm.season, avg(timeOnIce) AS toi, sum(shots) AS shots
+       FROM (SELECT DISTINCT game_id, player_id, timeOnIce, shots FROM skater_game_stats) s JOIN gm USING (game_id) GROUP BY 1),
+gl AS (SELECT gm.season, avg(savePercentage) AS pct
+       FROM (SELECT DISTINCT game_id, player_id, savePercentage FROM goalie_game_stats) g JOIN gm USING (game_id) GROUP BY 1),
+pen AS (SELECT gm.season, sum(penaltyMinutes) AS minutes FROM (SELECT DISTINCT play_id, penaltyMinutes FROM hockey_penalties) p
+        JOIN (SELECT DISTINCT play_id, game_id FROM hockey_plays) pl USING (play_id) JOIN gm USING (game_id) GROUP BY 1),
+n AS (SELECT season, count(*) AS games FROM gm GROUP BY 1)
+SELECT n.season, games, toi AS avg_skater_toi, pct AS avg_save_pct, CAST(coalesce(shots, 0) AS BIGINT) AS shots,
+       CAST(coalesce(minutes, 0) AS BIGINT) AS penalty_minutes
+FROM n LEFT JOIN sk USING (season) LEFT JOIN gl USING (season) LEFT JOIN pen USING (season)
+"""
+
+
+def skater_credited_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Goals by kind and assists per skater and season, from the players credited on goal plays.
+
+    A play credits several players and a player has many plays; each credit keeps its own row, so the goals of
+    all skaters add up to the scorers credited.  Credits of plays without a game have no season.
+    """
+    rel = hockey_relationships(spark, root, {"hockey_goals": ["gameWinningGoal", "strength", "emptyNet"]})
+    credits = read_once(spark, root, "hockey_play_players", ["playerType"], by_key=True)
+    links = [Edge("hockey_play_players", "play_id", parent, "play_id") for parent in ("hockey_plays", "hockey_goals")]
+    rel = Relationships({**rel.tables, "hockey_play_players": credits}, [*rel.edges, *links], rel.unique | {"hockey_goals"})
+    rows = with_related(rel, "hockey_play_players", {"hockey_games": ["season"], "hockey_goals": ["gameWinningGoal", "strength", "emptyNet"]})
+    scored = F.col("playerType") == "Scorer"
+    kinds = {"goals": scored, "assists": F.col("playerType") == "Assist", "game_winning_goals": scored & F.col("gameWinningGoal"),
+             "power_play_goals": scored & (F.col("strength") == "Power Play"), "shorthanded_goals": scored & (F.col("strength") == "Shorthanded"),
+             "empty_net_goals": scored & (F.col("emptyNet") == "True")}
+    return rows.groupBy("season", "player_id").agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()])
+
+
+CREDITED_GOALS_SQL = """
+WITH c AS (SELECT DISTINCT play_id, player_id, playerType FROM hockey_play_players),
+g AS (SELECT DISTINCT play_id, strength, gameWinningGoal, emptyNet FROM hockey_goals),
+p AS (SELECT DISTINCT play_id, game_id FROM hockey_plays),
+gm AS (SELECT DISTINCT game_id, season FROM hockey_games)
+SELECT season, player_id, count(*) FILTER (playerType = 'Scorer') AS goals, count(*) FILTER (playerType = 'Assist') AS assists,
+       count(*) FILTER (playerType = 'Scorer' AND gameWinningGoal) AS game_winning_goals,
+       count(*) FILTER (playerType = 'Scorer' AND strength = 'Power Play') AS power_play_goals,
+       count(*) FILTER (playerType = 'Scorer' AND strength = 'Shorthanded') AS shorthanded_goals,
+       count(*) FILTER (playerType = 'Scorer' AND emptyNet = 'True') AS empty_net_goals
+FROM c LEFT JOIN g USING (play_id) LEFT JOIN p USING (play_id) LEFT JOIN gm USING (game_id) GROUP BY 1, 2
+"""
+
+
 def _team_rows(games: DataFrame, *carry: str) -> DataFrame:
     """Each game as two team rows: home and away, with goals for and against and the columns in ``carry``."""
     sides = F.array(
@@ -321,6 +389,25 @@ FROM t GROUP BY season, team_id
 """
 
 
+def team_strength_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's goals for and against per game beside the means over the teams of the same season."""
+    games = read_once(spark, root, "hockey_games", ["season", "home_team_id", "away_team_id", "home_goals", "away_goals"])
+    marks = _team_rows(games).groupBy("season", "team_id").agg(F.avg("goals_for").alias("scored"), F.avg("goals_against").alias("conceded"))
+    axes = {"scored": ("mean_scored", "scored_high"), "conceded": ("mean_conceded", "conceded_high")}
+    return quadrants(marks, axes, pane=["season"], decimals=6).select(
+        "season", "team_id", "scored", "conceded", "mean_scored", "mean_conceded", "scored_high", "conceded_high")
+
+
+TEAM_STRENGTH_SQL = """
+WITH gm AS (SELECT DISTINCT game_id, season, home_team_id, away_team_id, home_goals, away_goals FROM hockey_games),
+t AS (SELECT season, home_team_id AS team_id, home_goals AS gf, away_goals AS ga FROM gm
+      UNION ALL SELECT season, away_team_id, away_goals, home_goals FROM gm),
+m AS (SELECT season, team_id, avg(gf) AS scored, avg(ga) AS conceded FROM t GROUP BY 1, 2),
+s AS (SELECT *, avg(scored) OVER (PARTITION BY season) AS mean_scored, avg(conceded) OVER (PARTITION BY season) AS mean_conceded FROM m)
+SELECT *, round(scored, 6) >= round(mean_scored, 6) AS scored_high, round(conceded, 6) >= round(mean_conceded, 6) AS conceded_high FROM s
+"""
+
+
 def goalie_workload_quadrant(spark: SparkSession, root: str) -> DataFrame:
     """Each goalie placed by total shots faced against mean save percentage, split at the means."""
     goalies = read_once(spark, root, "goalie_game_stats", ["shots", "savePercentage"])

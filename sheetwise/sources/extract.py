@@ -1,15 +1,15 @@
 """Snapshots (extracts) of raw tables and column profiles.
 
 A snapshot is a typed, snake_case Parquet copy of a raw table that reports
-query instead of the raw file.  Every write goes to a new version folder
-below the snapshot's base, so readers in flight keep a consistent copy; the
-newest version replaces the earlier ones for every reader of
-:func:`read_snapshot`.  Old versions are left for the operator to expire.
+query instead of the raw file.  Every write goes to new version folders, so readers in flight keep their copy.
+Once all tables of a write are complete, one record publishes them together and thereby
+replaces the versions before: readers only ever see published tables, so a write that stopped half way changes nothing, and
+related tables always come from one version.  Replaced versions stay on disk until
+storage clean-up removes what :func:`replaced_snapshots` lists.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from sheetwise.functions.names import snake_case
+from sheetwise.session import literal_table
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -50,34 +51,56 @@ def new_version() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"{rest:09d}-" + uuid.uuid4().hex[:8]
 
 
-def write_snapshot(df: DataFrame, base: str, name: str, version: str | None = None) -> DataFrame:
-    """Write ``df`` as a new version of snapshot ``name`` and return the rows read back from it."""
-    version = version or new_version()
-    path = f"{base.rstrip('/')}/{name}/version={version}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_snapshots(tables: Mapping[str, DataFrame], base: str) -> dict[str, DataFrame]:
+    """Write a set of tables as one new version, publish it, and return the rows read back."""
+    base, version = base.rstrip("/"), new_version()
+    out = {}
+    for name, df in tables.items():
+        path = f"{base}/{name}/version={version}"
+        df.write.parquet(path)
+        out[name] = df.sparkSession.read.parquet(path)
+    spark = next(iter(tables.values())).sparkSession
+    # A single small file, which appears whole or not at all.
+    literal_table(spark, [(name, version) for name in tables], "name string, version string").coalesce(1).write.mode("append").parquet(f"{base}/published")
+    return out
+
+
+def write_snapshot(df: DataFrame, base: str, name: str) -> DataFrame:
+    """Write ``df`` as the new version of snapshot ``name`` and return the rows read back from it."""
+    return write_snapshots({name: df}, base)[name]
+
+
+def read_snapshots(spark: SparkSession, base: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The newest tables called ``names`` that were published together."""
+    names, base = list(dict.fromkeys(names)), base.rstrip("/")
+    published = spark.read.parquet(f"{base}/published").where(F.col("name").isin(names))
+    whole = published.groupBy("version").agg(F.count_distinct("name").alias("n")).where(F.col("n") == len(names))
+    version = whole.agg(F.max("version")).first()[0]
+    if version is None:
+        raise ValueError(f"no published version holds {', '.join(names)}")
+    return {name: spark.read.parquet(f"{base}/{name}/version={version}") for name in names}
 
 
 def read_snapshot(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The newest version of snapshot ``name``.
+    """The newest published version of snapshot ``name``."""
+    return read_snapshots(spark, base, [name])[name]
 
-    The version is a partition value, so finding the newest lists folders
-    only, and reading it prunes every other version.
-    """
-    root = f"{base.rstrip('/')}/{name}"
-    versions = spark.read.parquet(root).select("version").distinct()
-    newest = versions.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{root}/version={newest}")
 
+def replaced_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Tables of published versions that nothing reads any more: ``name``, ``version`` and ``folder``.
+
+    A version is replaced once all of its tables have a newer one, as some may still be read together.
+    """
+    published = spark.read.parquet(f"{base.rstrip('/')}/published")
+    newest = published.groupBy("name").agg(F.max("version").alias("newest"))
+    current = published.join(newest, "name").where("version = newest").select("version").distinct()
+    return published.join(current, "version", "left_anti").select(
+        "name", "version", F.concat(F.lit(base.rstrip("/") + "/"), "name", F.lit("/version="), "version").alias("folder"))
 
-def write_relationships(spark: SparkSession, base: str, name: str, edges: Sequence[tuple[str, str, str, str]],
-                        version: str | None = None) -> DataFrame:
-    """Record declared key equalities ``(child, child_key, parent, parent_key)`` beside snapshots."""
-    from sheetwise.session import literal_table
 
-    rows = [(c, ck, p, pk) for c, ck, p, pk in edges]
-    schema = "child string, child_key string, parent string, parent_key string"
-    return write_snapshot(literal_table(spark, rows, schema), base, name, version)
+def relationship_table(spark: SparkSession, edges: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Declared key equalities ``(child, child_key, parent, parent_key)`` as a table to keep beside snapshots."""
+    return literal_table(spark, list(edges), "child string, child_key string, parent string, parent_key string")
 
 
 def _value_text(col: Column, data_type: T.DataType) -> Column:
@@ -89,8 +112,6 @@ def _value_text(col: Column, data_type: T.DataType) -> Column:
 
 def _profile_entries(df: DataFrame, table_name: str, counts: DataFrame) -> DataFrame:
     """One row per column of ``df``, with zeros where an empty table gave no counts."""
-    from sheetwise.session import literal_table
-
     listed = literal_table(df.sparkSession, [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
                            "c int, column_name string, data_type string")
     found = [F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in ("row_count", "null_count", "distinct_count")]
@@ -126,8 +147,3 @@ def column_profile(df: DataFrame, table_name: str, exact: bool = True, lg_config
         F.count_if(F.col("v").isNull()).alias("null_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("v"), lg_config_k)).alias("distinct_count"))
     return _profile_entries(df, table_name, counts)
-
-
-def profile_metadata(df: DataFrame) -> str:
-    """Captions and roles of a snapshot's columns as JSON text."""
-    return json.dumps({f.name: f.metadata for f in df.schema.fields}, sort_keys=True)

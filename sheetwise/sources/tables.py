@@ -23,6 +23,7 @@ COPY_KEYS = {
     "hockey_plays": ("play_id",),
     "hockey_goals": ("play_id",),
     "hockey_penalties": ("play_id",),
+    "hockey_play_players": ("play_id", "player_id"),
     "skater_game_stats": ("game_id", "player_id"),
     "goalie_game_stats": ("game_id", "player_id"),
     "kv_lines": ("session_id", "seq"),

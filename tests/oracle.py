@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "hockey_games", "hockey_plays", "hockey_goals", "hockey_penalties", "goalie_game_stats",
-    "skater_game_stats", "bestsellers", "video_game_sales", "hitting_stats", "pitching_stats",
+    "skater_game_stats", "hockey_play_players", "bestsellers", "video_game_sales", "hitting_stats", "pitching_stats",
     "kv_lines", "landing_lines", "lineitem", "orders", "part", "customer", "supplier", "events", "nation",
 )
 

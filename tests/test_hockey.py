@@ -19,6 +19,9 @@ CASES = [
     (hockey.hockey_score_reconcile, hockey.SCORE_RECONCILE_SQL, ["game_id", "team_id"]),
     (hockey.season_top_scorers, hockey.SEASON_TOP_SCORERS_SQL, ["season", "player_id"]),
     (hockey.team_season_record, hockey.TEAM_SEASON_RECORD_SQL, ["season", "team_id"]),
+    (hockey.team_strength_by_season, hockey.TEAM_STRENGTH_SQL, ["season", "team_id"]),
+    (hockey.overtime_season_profile, hockey.OVERTIME_PROFILE_SQL, ["season"]),
+    (hockey.skater_credited_goals, hockey.CREDITED_GOALS_SQL, ["season", "player_id"]),
     (hockey.goalie_workload_quadrant, hockey.GOALIE_WORKLOAD_SQL, ["player_id"]),
     (hockey.penalty_minutes_by_team, hockey.PENALTY_MINUTES_BY_TEAM_SQL, ["season", "team_id"]),
     (hockey.goalie_save_ratio_capped, hockey.GOALIE_SAVE_RATIO_SQL, ["game_id", "player_id"]),

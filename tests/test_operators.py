@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sheetwise.functions.arithmetic import steady_sum
 from sheetwise.operators.measures import crosstab, measures_long, outcome_shares, weighted_score
 from sheetwise.operators.peers import peer_comparison
+from sheetwise.operators.quadrants import quadrants
 from sheetwise.operators.ranking import keep_members, pick_preferred, sort_by_measure, sort_manual, top_members
 from sheetwise.operators.relations import Edge, Relationships, related_aggregate
 from sheetwise.operators.sequences import steps_to_terminal
@@ -100,3 +102,18 @@ def test_steps_to_terminal_example(spark):
     got = {r.state: (r.mean_steps, r.finished, r.unfinished) for r in
            steps_to_terminal(df, "g", "n", "state", ["purchase"]).collect()}
     assert got == {"view": (2.0, 2, 0), "click": (2.0, 1, 1)}
+
+
+def test_equal_members_are_all_high_however_many(spark):
+    """Added up as doubles, a million times 0.1 comes out above 100,000."""
+    same = spark.range(1_000_000).select("id", F.lit(1).alias("g"), F.lit(0.1).alias("v"), (F.lit(1.0) / 3).alias("w"))
+    assert peer_comparison(same, "id", "g", "v").where("label = 'high'").count() == 1_000_000
+    assert peer_comparison(same, "id", "g", "w").where("label = 'high'").count() == 1_000_000
+    marks = quadrants(same, {"v": ("mean_v", "high_v"), "w": ("mean_w", "high_w")})
+    assert marks.where("high_v and high_w").count() == 1_000_000
+
+
+def test_steady_sums_fall_back_to_doubles(spark):
+    df = spark.createDataFrame([("large", 1e30), ("large", 1e30), ("small", 1e-12), ("small", 2e-12), ("odd", float("nan")), ("odd", 1.0), ("none", None)], "k string, v double")
+    got = {r.k: r.s for r in df.groupBy("k").agg(steady_sum(F.col("v")).alias("s")).collect()}
+    assert got["large"] == pytest.approx(2e30) and got["small"] == pytest.approx(3e-12) and got["odd"] != got["odd"] and got["none"] is None

@@ -15,6 +15,8 @@ CASES = [
     (records.kv_session_summary, records.KV_SESSION_SUMMARY_SQL, ["session_id"]),
     (landing.festivals_load, landing.FESTIVALS_SQL, ["file_name", "line_no"]),
     (landing.sleep_load, landing.SLEEP_SQL, ["file_name", "line_no"]),
+    (landing.festival_genre_impact, landing.GENRE_IMPACT_SQL, ["genre", "currency"]),
+    (landing.work_stress_report, landing.WORK_STRESS_SQL, ["occupation", "bmi_category"]),
     (landing.countries_load, landing.COUNTRIES_SQL, ["file_name", "line_no"]),
     (profiles.column_profile_exact, profiles.COLUMN_PROFILE_SQL, ["table_name", "column_name"]),
 ]

@@ -2,7 +2,8 @@
 
 Each WARC response record gives a ``metadata`` record, which lists where the response came from, its HTTP
 status, headers and digests, and, if it is text, a ``conversion`` record with the plain text.
-Both refer to the response by its record id, so they can be kept in files of their own.
+Both refer to the response by its record id, so they can be kept in files of their own.  Digests are those of the
+response as archived; the text is taken from the unpacked body.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from sheetwise.llm.arrow import short_batches
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<!--|<(script|style|template|noscript)\b", re.I)
+_HIDDEN_ENDS = {"": re.compile("-->")} | {n: re.compile(rf"</{n}\s*>", re.I) for n in ("script", "style", "template", "noscript")}
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|title|pre|blockquote)\b[^<>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 _BLANKS = re.compile(r"[^\S\n]+")
@@ -27,9 +30,25 @@ _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 _COLUMNS = ["type", "record_id", "refers_to", "target_uri", "date", "block_digest", "source_payload_digest", "record"]
 
 
+def _visible(page: str) -> str:
+    """A page without comments, scripts and the like; what isn't closed stays.  Takes time in proportion to the page."""
+    out, at, never_closed = [], 0, set()
+    for found in _HIDDEN.finditer(page):
+        kind = (found[1] or "").lower()
+        if found.start() < at or kind in never_closed:
+            continue
+        end = _HIDDEN_ENDS[kind].search(page, found.end())
+        if end:
+            out += [page[at:found.start()], " "]
+            at = end.end()
+        else:
+            never_closed.add(kind)
+    return "".join(out) + page[at:]
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page: one line per block, runs of blanks as one."""
-    page = _TAG.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
+    page = _TAG.sub("", _BREAKS.sub("\n", _visible(page)))
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(page))).strip()
 
 
@@ -48,6 +67,56 @@ def _split(block: bytes) -> tuple[bytes, bytes]:
     return (block[:found.start()], block[found.end():]) if found else (block, b"")
 
 
+def _unchunked(body: bytes) -> bytes | None:
+    """A body sent in chunks as one, as far as it goes; None if it isn't one."""
+    out, at = [], 0
+    while at < len(body):
+        end = body.find(b"\r\n", at)
+        size = body[at:end].split(b";")[0].strip()
+        if end < 0 or not re.fullmatch(rb"[0-9a-fA-F]{1,15}", size):
+            return b"".join(out) if out else None
+        if not int(size, 16):
+            break
+        out.append(body[end + 2:end + 2 + int(size, 16)])
+        at = end + 4 + int(size, 16)
+    return b"".join(out)
+
+
+def _inflated(body: bytes) -> bytes | None:
+    """A gzip or deflate body unpacked, as far as it goes; None if it isn't one."""
+    for bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        out, rest = [], body
+        try:
+            while rest:  # a gzip file may have several members
+                part = zlib.decompressobj(bits)
+                out.append(part.decompress(rest))
+                rest = part.unused_data
+        except zlib.error:
+            pass
+        if any(out):
+            return b"".join(out)
+    return None
+
+
+def decoded(payload: bytes, headers: list[tuple[str, str]]) -> bytes | None:
+    """The page as its server meant it: unchunked and unpacked.
+
+    Archives often keep these headers although they stored the plain body, so a body that doesn't fit them is taken as it
+    is.  None for encodings that can't be read here.
+    """
+    named = {n.lower(): v.lower() for n, v in headers}
+    if "chunked" in named.get("transfer-encoding", ""):
+        whole = _unchunked(payload)
+        payload = payload if whole is None else whole
+    for encoding in reversed([e.strip() for e in named.get("content-encoding", "").split(",")]):
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            whole = _inflated(payload)
+            payload = payload if whole is None else whole
+        elif encoding not in ("", "identity") and b"<" not in payload[:1000]:
+            return None
+    return payload
+
+
 def _record(kind: str, source: dict, content_type: str, text: str) -> tuple:
     block = text.encode("utf-8", "replace")
     refers = source.get("warc-record-id", "")
@@ -74,7 +143,8 @@ def derivatives(response: bytes | None) -> list[tuple]:
              ("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in headers)]
     out = [_record("metadata", source, "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in about))]
     kind = next((v for n, v in headers if n.lower() == "content-type"), "text/html")
-    if re.match(r"text/|application/xhtml", kind, re.I):
+    payload = decoded(payload, headers) if re.match(r"text/|application/xhtml", kind, re.I) else None
+    if payload is not None:
         named = _CHARSET.search(kind)
         try:
             text = payload.decode(named[1] if named else "utf-8", "replace")

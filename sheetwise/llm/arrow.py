@@ -14,11 +14,11 @@ BATCH_ROWS = 50_000
 
 
 def short_batches(spark: SparkSession, rows: int = 2000) -> None:
-    """Hand at most ``rows`` rows and about 16 MB at a time to Python from now on, as rows with several long texts fill much memory."""
+    """Hand at most ``rows`` rows and about 4 MB at a time to Python from now on, as rows with several long texts fill much memory."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= rows:
         spark.conf.set(name, str(rows))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def gather(batches: Iterable[RecordBatch], columns: list[str]) -> list[np.ndarray]:

@@ -196,6 +196,7 @@ def _drop_single(batches):
         yield batch.select([*names, "profile"]).filter(pa.array(listed))
         parts.append(batch.select(names).filter(pa.array(~listed)))
     entry, sets, size, rank = gather(parts, names)
+    parts.clear()
     none = lambda rows: pa.nulls(rows, pa.binary())
     free = entry < 0
     yield from batches_of(entry=entry[free], set_id=sets[free], size=size[free], rank=rank[free], profile=none(free.sum()))

@@ -148,7 +148,7 @@ def fit(words: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, rounds: int = 4
     own = toxic[text]
     before = np.concatenate([a[:1] * 0, a[:-1]])
     label = own & (_telling(a, before, own)[a] | _telling(b, before, own)[b])
-    del before, own
+    del before, own, words
 
     begins = np.zeros(len(a), bool)
     begins[cuts[:-1]] = True

@@ -15,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are taken in groups of about this many bytes, so the arrays of a task stay small.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATES = np.zeros(256, bool)
 _SEPARATES[[32, *range(9, 14)]] = True

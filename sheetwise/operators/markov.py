@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from sheetwise.session import materialize
 
+# Name of the column that holds the sums; keys of states start otherwise.
+_ONES = "+"
+
+
 def transition_shares(transitions: DataFrame, src: str = "src", dst: str = "dst",
                       weight: str | None = None) -> DataFrame:
     """Scale each source state's outgoing weights (or counts) to sum to 1.
@@ -50,9 +54,9 @@ def expected_steps_to_absorption(shares: DataFrame, terminals: Sequence[str], sr
     transition; NULL is a state of its own.  ``t(s) = 1 + sum_d Q(s, d) t(d)``
     over transient ``d``; a state from which absorption is not certain gets NULL.
 
-    The sum ``1 + Q 1 + Q^2 1 + ...`` is doubled in length each round by
-    squaring the table of shares, which has one row per pair of states however
-    long the log is.  So 60 rounds reach about 10^18 steps; a chain that has
+    The sum ``1 + Q 1 + Q^2 1 + ...`` stands as one more column beside the table
+    of shares, so squaring that table, which has one row per pair of states
+    however long the log is, doubles the sum's length as well.  So 60 rounds reach about 10^18 steps; a chain that has
     not converged by then raises an error.
     """
     edges = materialize(shares.select(F.col(src).alias("state"), _state_key(src).alias("s"),
@@ -66,18 +70,18 @@ def expected_steps_to_absorption(shares: DataFrame, terminals: Sequence[str], sr
     trapped = own.join(_grow(exits, inner), "s", "left_anti")
     good = materialize(own.join(_grow(trapped, inner), "s", "left_anti"))
 
-    steps = good.withColumn("t", F.lit(1.0))
-    power = materialize(inner.join(good, "s", "left_semi"))
+    one = F.lit(_ONES)
+    power = inner.join(good, "s", "left_semi").unionByName(good.select("s", one.alias("d"), F.lit(1.0).alias("share")))
+    power = materialize(power)
     for _ in range(max_rounds):
-        ahead = power.join(steps.withColumnRenamed("s", "d"), "d").groupBy("s").agg(F.sum(F.col("share") * F.col("t")).alias("more"))
-        steps = materialize(steps.join(ahead, "s", "left").select(
-            "s", (F.col("t") + F.coalesce("more", F.lit(0.0))).alias("t"),
-            (F.coalesce("more", F.lit(0.0)) / F.col("t")).alias("gain")))
-        gain = steps.agg(F.max("gain")).first()[0]
-        steps = steps.drop("gain")
-        if gain is None or gain < tolerance:
-            return states.join(steps, "s", "left").select("state", F.col("t").alias("expected_steps"))
         after = power.select(F.col("s").alias("d"), F.col("d").alias("to"), F.col("share").alias("then"))
-        power = materialize(power.join(after, "d").groupBy("s", F.col("to").alias("d")).agg(
-            F.sum(F.col("share") * F.col("then")).alias("share")))
+        power = materialize(
+            power.join(after, "d").select("s", F.col("to").alias("d"), (F.col("share") * F.col("then")).alias("more"), F.lit(0.0).alias("held"))
+            .unionByName(power.where(F.col("d") == one).select("s", "d", F.lit(0.0).alias("more"), F.col("share").alias("held")))
+            .groupBy("s", "d").agg(F.sum("more").alias("more"), F.sum("held").alias("held"))
+            .select("s", "d", (F.col("held") + F.col("more")).alias("share"), F.when(F.col("d") == one, F.col("more") / F.col("held")).alias("gain")))
+        gain = power.agg(F.max("gain")).first()[0]
+        if gain is None or gain < tolerance:
+            steps = power.where(F.col("d") == one).select("s", "share")
+            return states.join(steps, "s", "left").select("state", F.col("share").alias("expected_steps"))
     raise RuntimeError(f"expected steps have not converged after {max_rounds} rounds")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from sheetwise.operators.sequences import sorted_positions
+
 
 def first_match(events: DataFrame, event_key: str, event_value: str,
                 offers: DataFrame, holder: str, offer_value: str, priority: str) -> DataFrame:
@@ -27,20 +29,6 @@ def remaining_offers(offers: DataFrame, holder: str, offer_value: str, awards: D
     return offers.join(won, cond, "left_anti")
 
 
-def positions_by_key(df: DataFrame, group: str | None, key: str, name: str) -> DataFrame:
-    """1-based position of each row by ``key`` (unique, non-NULL) within ``group``.
-
-    Computed from the rank of the key: ``count of keys <= own key``.  Chunked
-    ordering keeps a huge group parallel (see :mod:`sheetwise.operators.sequences`).
-    """
-    from sheetwise.operators.sequences import global_positions, ordered_steps
-
-    if group is None:
-        return global_positions(df, key, name)
-    out = ordered_steps(df, group, key).drop("is_first", "is_last")
-    return out.withColumnRenamed("step", name)
-
-
 def matching_rounds(events: DataFrame, event_key: str, event_value: str,
                     offers: DataFrame, holder: str, offer_value: str) -> DataFrame:
     """Play one event per round in ascending key; each takes the lowest-keyed remaining offer.
@@ -52,11 +40,11 @@ def matching_rounds(events: DataFrame, event_key: str, event_value: str,
     Output: ``event_key``, ``round`` (position among all events), ``holder``.
     """
     ev = events.select(event_key, event_value)
-    rounds = positions_by_key(ev.select(event_key), None, event_key, "round")
-    valued = positions_by_key(ev.where(F.col(event_value).isNotNull()), event_value, event_key, "_k")
+    rounds = sorted_positions(ev.select(event_key), event_key, name="round")
+    valued = sorted_positions(ev.where(F.col(event_value).isNotNull()), event_key, event_value, "_k")
     holders = (offers.where(F.col(offer_value).isNotNull() & F.col(holder).isNotNull())
                .select(F.col(offer_value).alias("_v"), F.col(holder).alias("_h")).distinct())
-    holders = positions_by_key(holders, "_v", "_h", "_k")
+    holders = sorted_positions(holders, "_h", "_v", "_k")
     matched = valued.join(holders, (valued[event_value] == holders["_v"]) & (valued["_k"] == holders["_k"]), "left")
     matched = matched.select(valued[event_key], F.col("_h").alias(holder))
     return rounds.join(matched, event_key, "left").select(event_key, F.col("round").cast("bigint"), holder)

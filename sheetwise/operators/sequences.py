@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sheetwise.operators.joins import join_on_groups
+from sheetwise.session import materialize
 
 DEFAULT_CHUNK = 4096
 
@@ -194,24 +195,26 @@ def steps_to_terminal(df: DataFrame, group: str | Sequence[str], index: str, sta
         F.count_if(F.col("steps_to_target").isNull()).cast("bigint").alias("unfinished"))
 
 
-def global_positions(df: DataFrame, index: str, name: str = "step", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """1-based position of each row over the whole table by a unique, non-NULL integer ``index``.
+def sorted_positions(df: DataFrame, index: str, group: str | None = None, name: str = "step",
+                     ranges: int | None = None) -> DataFrame:
+    """1-based position of each row by a unique, non-NULL ``index``, over the whole table or within ``group``.
 
-    Rows are numbered inside chunks of consecutive index values; chunk
-    offsets come from prefix sums within blocks of ``chunk_size`` chunks plus
-    block offsets, so the only window over the whole table runs on one row
-    per block (rows / chunk_size**2), never on the rows or their chunks.
+    Rows are range-partitioned at splitters that Spark samples from the keys, so
+    sparse and dense keys alike spread evenly and a large group is numbered by
+    many tasks.  Each task numbers its own sorted rows; a group that goes on from
+    earlier tasks starts after their counts, which are one row per group and task.
+    ``index`` may be of any sortable type.  ``ranges`` sets the number of tasks.
+
+    The sorted rows are checkpointed, as another run could draw other splitters.
     """
-    chunked = chunk_rows(df, [], index, chunk_size)
-    local = chunked.withColumn("_pos", F.row_number().over(Window.partitionBy("_chunk").orderBy(index)))
-    counts = local.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.withColumn("_block", F.floor(F.col("_chunk") / F.lit(chunk_size)))
-    in_block = Window.partitionBy("_block").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_in_block", F.coalesce(F.sum("_n").over(in_block), F.lit(0)))
-    blocks = counts.groupBy("_block").agg(F.sum("_n").alias("_bn"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_block_offset", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
-    offsets = counts.join(blocks, "_block", "inner").select(
-        "_chunk", (F.col("_block_offset") + F.col("_in_block")).alias("_offset"))
-    joined = join_on_groups(local, offsets, ["_chunk"], "inner")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint")).drop("_chunk", "_pos", "_offset")
+    groups = [] if group is None else [group]
+    keys = [*groups, index]
+    dealt = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    placed = materialize(dealt.sortWithinPartitions(*keys).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")))
+    held = placed.groupBy("_part", *groups).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    joined = join_on_groups(placed, held, ["_part", *groups], "inner")
+    position = F.col("_row") - F.col("_first") + F.col("_before") + 1
+    return joined.withColumn(name, position.cast("bigint")).drop("_part", "_row", "_first", "_before")

@@ -1,7 +1,7 @@
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from sheetwise.operators.sequences import leader_changes, ordered_steps, steps_to_next
+from sheetwise.operators.sequences import leader_changes, ordered_steps, sorted_positions, steps_to_next
 
 
 def _brute_leads(margins):
@@ -57,11 +57,26 @@ def test_ordered_steps_match_brute_force(spark, events, chunk, gap):
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(keys=st.sets(st.integers(min_value=0, max_value=200), min_size=1, max_size=40),
-       chunk=st.integers(min_value=1, max_value=4))
-def test_global_positions_match_sorted_order(spark, keys, chunk):
-    from sheetwise.operators.sequences import global_positions
-
+@given(keys=st.sets(st.integers(min_value=-2**62, max_value=2**62), max_size=40),
+       ranges=st.integers(min_value=1, max_value=6))
+def test_sorted_positions_match_sorted_order(spark, keys, ranges):
     df = spark.createDataFrame([(k,) for k in keys], "k bigint")
-    got = sorted((r.k, r.step) for r in global_positions(df, "k", chunk_size=chunk).collect())
+    got = sorted((r.k, r.step) for r in sorted_positions(df, "k", ranges=ranges).collect())
     assert got == [(k, i + 1) for i, k in enumerate(sorted(keys))]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.sets(st.tuples(st.sampled_from(["a", "b", None]), st.text("xyz", max_size=4)), max_size=40),
+       ranges=st.integers(min_value=1, max_value=6))
+def test_sorted_positions_within_groups(spark, rows, ranges):
+    df = spark.createDataFrame([*rows], "g string, k string")
+    got = {(r.g, r.k): r.n for r in sorted_positions(df, "k", "g", "n", ranges).collect()}
+    assert got == {(g, k): 1 + sum(h == g and x < k for h, x in rows) for g, k in rows}
+
+
+def test_a_large_group_with_sparse_keys_is_numbered_by_many_tasks(spark):
+    df = spark.range(4000).select((F.col("id") * 10**12).alias("k"), F.lit("one").alias("g"))
+    numbered = sorted_positions(df, "k", "g", ranges=8)
+    assert numbered.where("step != k div 1000000000000 + 1").isEmpty() and numbered.count() == 4000
+    rows = df.repartitionByRange(8, "g", "k").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert rows < 1500

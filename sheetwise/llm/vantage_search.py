Nearest neighbours: search each leaf for many queries at once

Symptom: op10_nearest_neighbours spent most of its CPU time in Python, 1435 seconds per input GB, though it only compares short vectors.
Evidence: a profile of one shard of 7,326 vectors showed 12,130 leaf searches for 64 leaves and 3 blocks of queries, each sorting whole lists again although few vectors could enter them.
Fix: queries first go to their own leaf and then cross each split together, so a leaf is searched a few times per block; only lists with new candidates are sorted, and products are taken in small slices.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 241 -> 167 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 9973 -> 1900 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.77 GB, longest task 824 -> 149 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 0.6 GB of input CPU 219 -> 142 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -17,6 +17,8 @@ from sheetwise.llm.vectors import deal, search_shards, usable
 from sheetwise.session import materialize
 
 _LEAF = 128
+# Pairs of vectors multiplied at once.
+_PAIRS = 4096
 
 
 class _Tree:
@@ -54,6 +56,7 @@ class _Search:
         self.walk(tree.root, np.arange(len(queries)))
 
     def walk(self, node, rows):
+        """Take each query to the leaf on its own side first, then to what lies across each split on the way back."""
         if not len(rows):
             return
         if isinstance(node, np.ndarray):
@@ -65,29 +68,48 @@ class _Search:
         self.walk(near, rows[inside])
         self.walk(far, rows[~inside])
         limit = self.limit(rows)
-        self.walk(far, rows[inside & (outer - apart <= limit)])
-        self.walk(near, rows[~inside & (apart - inner <= limit)])
+        self.visit(far, rows[inside & (outer - apart <= limit)])
+        self.visit(near, rows[~inside & (apart - inner <= limit)])
+
+    def visit(self, node, rows):
+        """Search a subtree for queries from elsewhere; they stay together, so that a leaf meets them all at once."""
+        if not len(rows):
+            return
+        if isinstance(node, np.ndarray):
+            self.look(node, rows)
+            return
+        vantage, inner, outer, near, far = node
+        apart = np.linalg.norm(self.raised[rows] - vantage, axis=1)
+        self.visit(near, rows[apart - inner <= self.limit(rows)])
+        self.visit(far, rows[outer - apart <= self.limit(rows)])
 
     def limit(self, rows):
         """Distance beyond which nothing can enter the lists of these queries, times ``reach``."""
         return self.reach * np.sqrt(np.maximum(self.base[rows] - 2 * self.score[rows, -1] + self.doubt[rows], 0)) + 1e-9
 
     def look(self, leaf, rows):
+        """Put the vectors of a leaf that may belong there into the lists of these queries."""
         rough = self.queries[rows] @ self.tree.vectors[leaf].T
         query, other = np.nonzero(rough >= (self.score[rows, -1] - self.doubt[rows])[:, None])
-        own = np.full(rough.shape, -np.inf)
-        own[query, other] = _products(self.queries[rows[query]], self.tree.vectors[leaf[other]])
-        score = np.concatenate([self.score[rows], own], 1)
-        ids = np.concatenate([self.ids[rows], np.broadcast_to(self.tree.ids[leaf], own.shape)], 1)
-        order = np.lexsort((ids, -score), axis=1)[:, :self.score.shape[1]]
-        self.score[rows], self.ids[rows] = np.take_along_axis(score, order, 1), np.take_along_axis(ids, order, 1)
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products row by row, summed in one order, so that equal vectors get equal scores."""
-    total = np.zeros(len(a))
-    for x, y in zip(a.T, b.T):
-        total += x * y
+        found, line, new = np.unique(query, return_inverse=True, return_counts=True)
+        rows, other, k = rows[found], leaf[other], self.score.shape[1]
+        own = _products(self.queries, rows[line], self.tree.vectors, other)
+        # Only lists with candidates are sorted again, each together with its own.
+        line = np.concatenate([np.repeat(np.arange(len(rows)), k), line])
+        score = np.concatenate([self.score[rows].ravel(), own])
+        ids = np.concatenate([self.ids[rows].ravel(), self.tree.ids[other]])
+        order = np.lexsort((ids, -score, line))
+        start = np.cumsum(k + new) - (k + new)
+        best = order[start[:, None] + np.arange(k)]
+        self.score[rows], self.ids[rows] = score[best], ids[best]
+
+
+def _products(a: np.ndarray, rows: np.ndarray, b: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Inner products of rows of ``a`` with rows of ``b``, summed from first to last, so that equal vectors get equal scores."""
+    total = np.zeros(len(rows))
+    for low in range(0, len(rows), _PAIRS):
+        part = slice(low, low + _PAIRS)
+        total[part] += np.cumsum(a[rows[part]] * b[others[part]], axis=1)[:, -1]
     return total
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from sheetwise.llm.components import connected_components
-from sheetwise.llm.vantage_search import nearest_by_product
+from sheetwise.llm.vantage_search import _LEAF, _Search, _Tree, nearest_by_product
 from sheetwise.llm.vector_duplicates import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string"
@@ -76,6 +76,21 @@ def test_equal_scores_come_in_the_order_of_their_ids(spark, shard_rows):
     assert {q: [r.vec_id for r in got if r.query_id == q] for q in expected} == expected
 
 
+def test_a_leaf_meets_queries_in_few_groups(monkeypatch):
+    """Where no side can be ruled out, a leaf is searched once for each split above it and not for each path of the queries."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(32 * _LEAF, 64))
+    x[1::7] = x[1]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    looks, look = [], _Search.look
+    monkeypatch.setattr(_Search, "look", lambda self, leaf, rows: (looks.append(len(rows)), look(self, leaf, rows)))
+    found = _Search(_Tree(np.arange(len(x)), x, 1 + 1e-12), x[:500], 10, 1.0)
+    assert len(looks) <= 32 * (5 + 1)
+    score = (x[:500] @ x.T).round(12)
+    expected = np.lexsort((np.broadcast_to(np.arange(len(x)), score.shape), -score), axis=1)[:, :10]
+    assert (found.ids == expected).all()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(None, 3), (7, 7), (200, 200)]
     got = {r.node: r.least for r in connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()}

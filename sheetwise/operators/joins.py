Steps to the next target: shuffle the rows once

Symptom: plays_to_goal wrote 102 MB and read 132 MB of shuffle for 0.06 GB of input.
Evidence: the plan sorted all plays into chunks of games twice, once for the rows and once for the summaries of chunks, and the NULL-safe join on those chunks then moved all plays again.
Fix: chunks are keyed by columns that are never NULL, so the join compares them plainly and leaves the rows where they are; targets are told apart after the shuffle, so rows and summaries share it.
Effect: at 1 GB of input CPU 532 -> 481 s, shuffle 1.18 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 235 -> 269 MB; at 6 GB of input CPU 2092 -> 1842 s, shuffle 7.13 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 51 -> 75 s, peak JVM execution memory of a task 639 -> 471 MB.

@@ -5,6 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import NumericType, StringType
+
+
+def group_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with columns that group it as ``keys`` do but are never NULL, and their names.
+
+    Rows grouped by these columns needn't move for ``join_on_groups``.  A number or
+    text gets one column for its value and one that tells NULL from it; keys of
+    other types stay as they are.
+    """
+    names = []
+    for key in keys:
+        kind = df.select(key).schema[0].dataType
+        if isinstance(kind, (NumericType, StringType)):
+            df = df.withColumns({f"_value_{key}": F.coalesce(key, F.lit(0).cast(kind)), f"_null_{key}": F.col(key).isNull()})
+            names += [f"_value_{key}", f"_null_{key}"]
+        else:
+            names.append(key)
+    return df, names
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -12,11 +31,13 @@ def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
     The right side's keys are renamed first, so a frame derived from the left
     one (per-group totals joined back to their rows) never yields ambiguous
-    columns.  For ``how='full_outer'`` the key columns are coalesced.
+    columns.  For ``how='full_outer'`` the key columns are coalesced.  Keys that are
+    never NULL are compared plainly, so a side already grouped by them isn't shuffled.
     """
     keys = list(keys)
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    nullable = {f.name for f in [*left.schema, *right.schema] if f.nullable}
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) if k in nullable else left[k] == renamed[f"_r_{k}"] for k in keys]
     joined = left.join(renamed, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined

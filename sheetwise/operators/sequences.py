@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from sheetwise.operators.joins import join_on_groups
+from sheetwise.operators.joins import group_columns, join_on_groups
 from sheetwise.session import materialize
 
 DEFAULT_CHUNK = 4096
@@ -98,27 +98,33 @@ def steps_to_next(df: DataFrame, group: str | Sequence[str], index: str, is_targ
     Adds ``step`` and ``steps_to_target`` (NULL when no target follows).  One
     window pass per (group, chunk) finds the next target inside the chunk;
     the per-chunk summaries (row count, first target) are aggregated on the
-    same partitioning and combined per group, then joined back.
+    same partitioning and combined per group, then joined back.  Chunks have
+    keys without NULL, so the join leaves the rows where the window had them
+    and moves the summaries only.
     """
-    keys = _keys(group)
-    rows = chunk_rows(df.withColumn("_target", is_target), keys, index, chunk_size)
+    rows, keys = group_columns(df, _keys(group))
+    rows = chunk_rows(rows, keys, index, chunk_size)
+    # Rows without an index sort first, and so does their chunk.
+    rows = rows.withColumn("_chunk", F.coalesce("_chunk", F.lit(-2**63)))
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(index)
     after = in_chunk.rowsBetween(1, Window.unboundedFollowing)
     rows = rows.withColumn("_pos", F.row_number().over(in_chunk))
-    rows = rows.withColumn("_next_local", F.min(F.when(F.col("_target"), F.col("_pos"))).over(after))
-    chunks = rows.groupBy(*keys, "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.when(F.col("_target"), F.col("_pos"))).alias("_first_t"))
+    # Targets are told apart after the shuffle, so that rows and summaries need the same columns of it and share it.
+    rows = rows.withColumn("_target_pos", F.when(is_target, F.col("_pos")))
+    chunks = rows.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.min("_target_pos").alias("_first_t"))
+    rows = rows.withColumn("_next_local", F.min("_target_pos").over(after))
     across = Window.partitionBy(*keys).orderBy("_chunk")
     chunks = chunks.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     chunks = chunks.withColumn("_next_chunk_t", F.min(F.col("_offset") + F.col("_first_t")).over(
         across.rowsBetween(1, Window.unboundedFollowing))).select(*keys, "_chunk", "_offset", "_next_chunk_t")
     joined = join_on_groups(rows, chunks, [*keys, "_chunk"], "inner")
+    added = [c for c in joined.columns if c not in df.columns]
     step = F.col("_offset") + F.col("_pos")
     nxt = F.coalesce(F.col("_offset") + F.col("_next_local"), F.col("_next_chunk_t"))
     return (joined.withColumn("step", step.cast("bigint"))
             .withColumn("steps_to_target", (nxt - step).cast("bigint"))
-            .drop("_chunk", "_pos", "_next_local", "_offset", "_next_chunk_t", "_target"))
+            .drop(*added))
 
 
 def leader_changes(df: DataFrame, group: str | Sequence[str], index: str, margin: Column,

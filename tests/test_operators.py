@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from sheetwise.operators.peers import peer_comparison
 from sheetwise.operators.quadrants import quadrants
 from sheetwise.operators.ranking import keep_members, pick_preferred, sort_by_measure, sort_manual, top_members
 from sheetwise.operators.relations import Edge, Relationships, related_aggregate
-from sheetwise.operators.sequences import steps_to_terminal
+from sheetwise.operators.sequences import steps_to_next, steps_to_terminal
 from sheetwise.operators.series import normalize_to_last, relative_trend, series_validity, trend_slope
 
 
@@ -104,6 +106,39 @@ def test_steps_to_terminal_example(spark):
     assert got == {"view": (2.0, 2, 0), "click": (2.0, 1, 1)}
 
 
+@pytest.mark.parametrize("kind, groups", [("bigint", [None, 0, 7]), ("string", [None, "", "0"]), ("date", [None, date(1970, 1, 1)])])
+def test_steps_keep_null_groups_and_rows_without_an_index(spark, kind, groups):
+    """A group of NULLs is one of its own, and rows without an index come first."""
+    indices = [None, -5, 0, 1, 2, 4, 9]
+    rows = [(g, n, "t" if (i + k) % 3 == 2 else None if i == 3 else "a") for k, g in enumerate(groups) for i, n in enumerate(indices)]
+    df = spark.createDataFrame(rows, f"g {kind}, n bigint, e string")
+    got = steps_to_next(df, "g", "n", F.col("e") == "t", 2)
+    assert got.columns == ["g", "n", "e", "step", "steps_to_target"]
+    expected = set()
+    for g in groups:
+        events = [e for other, _, e in rows if other == g]
+        for i, (n, e) in enumerate(zip(indices, events)):
+            expected.add((g, n, e, i + 1, next((j - i for j in range(i + 1, len(events)) if events[j] == "t"), None)))
+    assert {tuple(r) for r in got.collect()} == expected and got.count() == len(rows)
+
+
+def test_steps_shuffle_the_rows_once(spark):
+    """Only summaries of chunks move for the join, and they are made from the same shuffled rows."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(2000).selectExpr("id % 3 AS g", "id AS n", "if(id % 7 = 0, 't', 'a') AS state")
+        df = df.withColumn("g", F.expr("nullif(g, 2)"))
+        steps = steps_to_terminal(df, "g", "n", "state", ["t"], 100)
+        steps.collect()
+        plan = steps._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Rows, summaries by group, summaries by chunk, states.
+    assert plan.count(" Exchange hashpartitioning") - plan.count("ReusedExchange") == 4
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_equal_members_are_all_high_however_many(spark):
     """Added up as doubles, a million times 0.1 comes out above 100,000."""
     same = spark.range(1_000_000).select("id", F.lit(1).alias("g"), F.lit(0.1).alias("v"), (F.lit(1.0) / 3).alias("w"))

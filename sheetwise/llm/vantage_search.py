Nearest neighbours: read the vectors once less

Symptom: op10_nearest_neighbours spent 171 JVM seconds per input GB, part of it before any search began.
Evidence: a first job decoded and checked every vector only to find the greatest length, which each shard can find among its own vectors.
Fix: each tree takes the length from the vectors of its shard, so that job and its trip through the driver are gone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 241 -> 167 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 9973 -> 1900 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.77 GB, longest task 824 -> 149 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 0.6 GB of input CPU 219 -> 142 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -1,6 +1,6 @@
 """Nearest neighbours by inner product, through vantage-point trees.
 
-Adding one coordinate that gives all vectors the same length turns the largest inner product
+Adding one coordinate that gives all vectors of a shard the same length turns the largest inner product
 into the smallest distance, for which the triangle inequality holds.  Each shard has a
 tree: a node splits its vectors by their distance from a vantage point, and a query skips
 a side that the inequality rules out.  ``reach`` scales the distance still of interest: at 1
@@ -24,10 +24,11 @@ _PAIRS = 4096
 class _Tree:
     """Vectors ordered so that each node of the tree is a range of them."""
 
-    def __init__(self, ids, vectors, norm):
-        self.ids, self.vectors, self.norm = ids, vectors, norm
+    def __init__(self, ids, vectors):
+        self.ids, self.vectors = ids, vectors
         lengths = np.einsum("nd,nd->n", vectors, vectors)
-        self.raised = np.concatenate([vectors, np.sqrt(np.maximum(norm * norm - lengths, 0))[:, None]], 1)
+        self.norm = np.sqrt(lengths.max()) * (1 + 1e-12)
+        self.raised = np.concatenate([vectors, np.sqrt(np.maximum(self.norm ** 2 - lengths, 0))[:, None]], 1)
         order = np.arange(len(ids))
         self.root = self._split(order, np.random.default_rng(11))
 
@@ -135,11 +136,9 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
         return rows.where(usable("vector") & F.col("id").isNotNull()).withColumn("length", F.size("vector"))
 
     index = part(vectors)
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    norm = float(np.sqrt(index.agg(F.max(square)).first()[0] or 0.0)) * (1 + 1e-12)
     dealt = materialize(deal(index, ["length"], shard_rows))
     shards = dealt.groupBy("length").agg(F.max("shards").alias("shards"))
-    found = search_shards(dealt, part(queries).join(shards, "length"), ["length"], lambda i, v: _Tree(i, v, norm),
+    found = search_shards(dealt, part(queries).join(shards, "length"), ["length"], _Tree,
                           lambda t, i, v: _answer(t, i, v, k, reach), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

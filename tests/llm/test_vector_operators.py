@@ -84,13 +84,19 @@ def test_a_leaf_meets_queries_in_few_groups(monkeypatch):
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     looks, look = [], _Search.look
     monkeypatch.setattr(_Search, "look", lambda self, leaf, rows: (looks.append(len(rows)), look(self, leaf, rows)))
-    found = _Search(_Tree(np.arange(len(x)), x, 1 + 1e-12), x[:500], 10, 1.0)
+    found = _Search(_Tree(np.arange(len(x)), x), x[:500], 10, 1.0)
     assert len(looks) <= 32 * (5 + 1)
     score = (x[:500] @ x.T).round(12)
     expected = np.lexsort((np.broadcast_to(np.arange(len(x)), score.shape), -score), axis=1)[:, :10]
     assert (found.ids == expected).all()
 
 
+def test_a_tree_needs_no_length_from_outside():
+    x = np.random.default_rng(2).normal(size=(300, 8))
+    tree = _Tree(np.arange(300), x)
+    assert np.linalg.norm(tree.raised, axis=1) == pytest.approx(np.linalg.norm(x, axis=1).max())
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(None, 3), (7, 7), (200, 200)]
     got = {r.node: r.least for r in connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()}
